@@ -14,6 +14,7 @@ from geoevents.functions.columns import finite_double, has_keyword, parse_post_t
 from geoevents.operators.aggregates import top_k_per_group
 from geoevents.operators.sketches import heavy_hitters
 from geoevents.plans.common import COUNTY_TAG, county_index, prepared_posts_of, tag_posts
+from geoevents.plans.sql_fragments import WITH_TAGGED_POSTS
 from geoevents.session import work_path
 from geoevents.sources import tables as T
 
@@ -184,3 +185,28 @@ def typed_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Posts in typed columns; unreadable rows go to a separate quarantine table."""
     base = work_path(spark, "typed_posts")
     return typed_posts_job(T.posts(spark, folder), f"{base}/posts", f"{base}/quarantine")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+POSTS_PER_COUNTY_NAME_SQL = WITH_TAGGED_POSTS + "SELECT NAME AS County, count(*) AS Count FROM tagged_posts GROUP BY NAME"
+
+POSTS_PER_COUNTY_SQL = WITH_TAGGED_POSTS + "SELECT GEOID, NAME, count(*) AS count FROM tagged_posts GROUP BY GEOID, NAME"
+
+POST_COUNTY_PAIRS_SQL = WITH_TAGGED_POSTS + "SELECT DISTINCT id, GEOID FROM tagged_posts"
+
+KEYWORD_COUNT_BY_COUNTY_SQL = WITH_TAGGED_POSTS + """
+SELECT GEOID AS CountyID, count(*) AS count FROM tagged_posts
+WHERE list_contains(string_split(lower(text), ','), 'click') GROUP BY GEOID
+"""
+
+KEYWORD_MONTHLY_TREND_SQL = """
+SELECT strftime(try_strptime(Timestamp, '%Y-%m-%d %H:%M:%S'), '%Y-%m') AS month, count(*) AS posts
+FROM posts WHERE list_contains(string_split(lower(text), ','), 'click') GROUP BY 1
+"""
+
+POST_KEYWORD_COUNTS_SQL = """
+WITH p AS MATERIALIZED (SELECT row_number() OVER () AS rid, string_split(lower(text), ',') AS kw FROM posts WHERE text IS NOT NULL),
+e AS (SELECT rid, unnest(kw) AS keyword FROM p)
+SELECT keyword, count(DISTINCT rid) AS posts, count(*) AS occurrences FROM e GROUP BY keyword
+"""

@@ -20,6 +20,7 @@ from geoevents.functions.columns import (
     parse_event_time,
 )
 from geoevents.operators.aggregates import latest_per_key, table_diff
+from geoevents.plans.sql_fragments import strict_event_time
 from geoevents.session import work_path
 from geoevents.sources import tables as T
 
@@ -213,3 +214,28 @@ def typed_incidents(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct crime reports in typed columns; unreadable rows are quarantined."""
     base = work_path(spark, "typed_incidents")
     return typed_incidents_job(T.crime_reports(spark, folder), f"{base}/incidents", f"{base}/quarantine")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+ARREST_VALUE_COUNTS_SQL = """
+SELECT arrest, count(*) AS rows, coalesce(arrest IN ('true', 'false'), false) AS usable FROM crime_reports GROUP BY arrest
+"""
+
+ARREST_SHARE_BY_TYPE_SQL = """
+SELECT primary_type, count(*) AS rows, CAST(sum(CASE WHEN arrest = 'true' THEN 1 ELSE 0 END) AS BIGINT) AS arrests,
+       CAST(sum(CASE WHEN arrest = 'true' THEN 1 ELSE 0 END) AS DOUBLE) / count(*) AS share
+FROM crime_reports WHERE arrest IN ('true', 'false') GROUP BY primary_type
+"""
+
+REPEATED_INCIDENT_IDS_SQL = """
+WITH v AS (SELECT *, count(*) AS n FROM crime_reports GROUP BY ALL)
+SELECT id, CAST(sum(n) AS BIGINT) AS rows, count(*) AS versions FROM v GROUP BY id HAVING sum(n) >= 2
+"""
+
+LATE_INCIDENT_REPORTS_SQL = f"""
+WITH d AS (SELECT DISTINCT id, date, updated_on,
+                  epoch({strict_event_time("updated_on")}) - epoch({strict_event_time("date")}) AS s
+           FROM crime_reports)
+SELECT id, date, updated_on, CAST(floor(s / 86400) AS INTEGER) AS delay_days FROM d WHERE s > 2592000
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from geoevents.functions.columns import check_period_unit, parse_event_time, weekday_iso
 from geoevents.operators.aggregates import count_by_period
 from geoevents.plans.common import tagged_incidents
+from geoevents.plans.sql_fragments import WITH_TAGGED_INCIDENTS, strict_event_time
 from geoevents.session import work_path
 from geoevents.sources import tables as T
 
@@ -98,3 +99,41 @@ def incidents_by_type_and_year(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("primary_type", "year")
         .agg(F.count(F.lit(1)).alias("incidents"))
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_T = strict_event_time("date")
+
+TEMPORAL_ANALYSIS_YEAR_SQL = WITH_TAGGED_INCIDENTS + f"""
+SELECT CAST(year({_T}) AS INTEGER) AS TimePeriod, count(*) AS CrimeCount FROM tagged GROUP BY 1
+"""
+
+TEMPORAL_ANALYSIS_MONTH_SQL = WITH_TAGGED_INCIDENTS + f"""
+SELECT CAST(year({_T}) AS VARCHAR) || '-' || CAST(month({_T}) AS VARCHAR) AS TimePeriod, count(*) AS CrimeCount
+FROM tagged GROUP BY 1
+"""
+
+TEMPORAL_ANALYSIS_DAY_SQL = WITH_TAGGED_INCIDENTS + f"""
+SELECT CAST(year({_T}) AS VARCHAR) || '-' || CAST(month({_T}) AS VARCHAR) || '-' || CAST(day({_T}) AS VARCHAR)
+       AS TimePeriod, count(*) AS CrimeCount
+FROM tagged GROUP BY 1
+"""
+
+HOURLY_PROFILE_SQL = f"""
+SELECT CAST(hour({_T}) AS INTEGER) AS hour, count(*) AS count FROM crime_reports WHERE {_T} IS NOT NULL GROUP BY 1
+"""
+
+WEEKDAY_PROFILE_SQL = f"""
+SELECT CAST(isodow({_T}) AS INTEGER) AS weekday, count(*) AS count FROM crime_reports WHERE {_T} IS NOT NULL GROUP BY 1
+"""
+
+INCIDENT_TIMES_SQL = f"""
+SELECT DISTINCT id, date, {_T} AS event_time, CAST(year({_T}) AS INTEGER) AS year,
+       CAST(month({_T}) AS INTEGER) AS month, CAST(day({_T}) AS INTEGER) AS day
+FROM crime_reports
+"""
+
+INCIDENTS_BY_TYPE_AND_YEAR_SQL = f"""
+SELECT primary_type, CAST(year({_T}) AS INTEGER) AS year, count(DISTINCT id) AS incidents FROM crime_reports GROUP BY 1, 2
+"""
