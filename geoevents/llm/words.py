@@ -9,7 +9,6 @@ and a given pair of different ones collides with a chance of about 2**-64.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,7 @@ WORD_BASE = 0xC2B2AE3D27D4EB4F
 MIX = np.uint64(0xFF51AFD7ED558CCD)
 BLANKS = b" \t\n\x0b\x0c\r"
 # Texts are hashed in runs of about this many bytes, which bounds the scratch arrays.
-RUN_BYTES = 4 << 20
+RUN_BYTES = 1 << 20
 
 _IS_BLANK = np.zeros(256, bool)
 _IS_BLANK[list(BLANKS)] = True
@@ -53,19 +52,19 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
 
 
-@lru_cache(maxsize=8)
-def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers 0 to ``size`` of an odd base modulo 2**64, and their inverses."""
-    both = []
-    for b in (base, pow(base, -1, 1 << 64)):
-        p = np.full(size + 1, b, np.uint64)
-        p[0] = 1
-        both.append(np.cumprod(p, dtype=np.uint64))
-    return both[0], both[1]
+_TABLES: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
 def _table(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    return _powers(base, 1 << max(10, int(size).bit_length()))
+    """Powers 0 to ``size`` or more of an odd base modulo 2**64, and their inverses; kept, and only ever grown."""
+    if base not in _TABLES or len(_TABLES[base][0]) <= size:
+        both = []
+        for b in (base, pow(base, -1, 1 << 64)):
+            p = np.full(size + size // 4 + 1024, b, np.uint64)
+            p[0] = 1
+            both.append(np.cumprod(p, dtype=np.uint64))
+        _TABLES[base] = both[0], both[1]
+    return _TABLES[base]
 
 
 def text_buffers(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
