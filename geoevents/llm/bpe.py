@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+import struct
 from functools import lru_cache
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType
 # The public split pattern that goes with the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Words whose ids a worker remembers at most, before it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 # Longer words are not remembered.
 LONG_WORD = 64
 NONE = 1 << 62
@@ -97,7 +98,8 @@ class Encoder(dict):
         self.blanks = re.compile(r"\s\s|^\s|\s$")
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array([i for piece in self.pieces.findall(word) for i in merge_piece(piece.encode(), self.ranks)], "<u4").tobytes()
+        ids = [i for piece in self.pieces.findall(word) for i in merge_piece(piece.encode(), self.ranks)]
+        ids = struct.pack(f"<{len(ids)}I", *ids)
         if len(self) >= REMEMBERED:
             self.clear()
         if len(word) < LONG_WORD:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import heapq
 import os
+import struct
 import zlib
 from functools import lru_cache
 
@@ -27,7 +28,7 @@ from geoevents.llm.components import saved
 SEQUENCE = 4096
 # Id that ends every document.
 END = 2
-REMEMBERED, LONG_WORD = 400_000, 64
+REMEMBERED, LONG_WORD = 1_000_000, 64
 
 
 class WordTokenizer(dict):
@@ -41,7 +42,8 @@ class WordTokenizer(dict):
         self.model.encode_special_tokens = True
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.model.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        ids = self.model.encode(word, add_special_tokens=False).ids
+        ids = struct.pack(f"<{len(ids)}I", *ids)
         if len(self) >= REMEMBERED:
             self.clear()
         if len(word) < LONG_WORD:
