@@ -15,6 +15,7 @@ import os
 import struct
 import zlib
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -63,31 +64,34 @@ def word_tokenizer(path: str) -> WordTokenizer:
 
 def plan_packs(histogram: dict[int, int], size: int = SEQUENCE) -> tuple[np.ndarray, int]:
     """Slots (length, pieces of that length before, first sequence, offset) by length and rank, and the number of sequences."""
-    # Packs alike form one group: [free tokens, number of packs, (length, group before)].  The heap has the shortest packs first.
+    # Packs alike form one group: (-free tokens, number, packs, (length, shorter pattern)).  The shortest packs come first.
     heap: list[tuple[int, int, int, tuple | None]] = []
-    made, groups = 0, []
+    full, made = [], count()
+
+    def keep(free: int, packs: int, pattern: tuple | None) -> None:
+        if packs and free:
+            heapq.heappush(heap, (-free, next(made), packs, pattern))
+        elif packs:
+            full.append((0, 0, packs, pattern))
+
     for length in sorted(histogram, reverse=True):
-        left, placed = histogram[length], []
-        while left:
-            if heap and -heap[0][0] >= length:
-                free, _, packs, pattern = heapq.heappop(heap)
-                used = min(left, packs)
-                if packs > used:
-                    made += 1
-                    heapq.heappush(heap, (free, made, packs - used, pattern))
-                made += 1
-                placed = (free + length, made, used, (length, pattern))
-            else:
-                made += 1
-                used = left
-                placed = (length - size, made, used, (length, None))
+        left = histogram[length]
+        while left and heap and -heap[0][0] >= length:
+            free, _, packs, pattern = heapq.heappop(heap)
+            used = min(left, packs)
+            keep(-free, packs - used, pattern)
+            keep(-free - length, used, (length, pattern))
             left -= used
-            if placed[0]:
-                heapq.heappush(heap, placed)
-            else:
-                groups.append(placed)
+        # The rest opens new packs, each filled before the next.
+        most = size // length
+        for times, packs in ((most, left // most), (left % most, 1)):
+            if times:
+                pattern = None
+                for _ in range(times if packs else 0):
+                    pattern = (length, pattern)
+                keep(size - times * length, packs, pattern)
     slots, sequence, before = [], 0, dict.fromkeys(histogram, 0)
-    for _, _, packs, pattern in [*groups, *sorted(heap, key=lambda g: g[:2])]:
+    for _, _, packs, pattern in [*full, *sorted(heap, key=lambda g: g[:2])]:
         offset = 0
         while pattern:
             length, pattern = pattern
