@@ -59,8 +59,12 @@ def normalize_column_names(df: DataFrame) -> DataFrame:
 
 
 def to_double(c: str | Column) -> Column:
-    """Read decimal text as a double; unreadable text gives NULL."""
-    return _col(c).try_cast("double")
+    """Read decimal text as a double; unreadable text gives NULL.
+
+    Type suffixes and hexadecimal forms (``38.2d``, ``0x1p3``) are not decimal text.
+    """
+    text = _col(c).cast("string")
+    return F.when(text.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), text.try_cast("double"))
 
 
 def finite(c: Column) -> Column:
@@ -86,10 +90,11 @@ def make_point(x: str | Column, y: str | Column) -> Column:
 def parse_event_time(c: str | Column, fmt: str = EVENT_TIME_FORMAT) -> Column:
     """Strictly parse a 12-hour date-time text; anything else gives NULL.
 
-    Unpadded parts, hours above 12, impossible days, ISO text, blanks and
-    junk all give NULL rather than an error.
+    Unpadded parts, hours above 12, impossible days, ISO text, blanks, halves
+    of the day other than AM or PM in capitals, and junk all give NULL.
     """
-    return F.try_to_timestamp(_col(c), F.lit(fmt))
+    parsed = F.try_to_timestamp(_col(c), F.lit(fmt))
+    return F.when(~_col(c).rlike("[a-z]"), parsed)
 
 
 def parse_post_time(c: str | Column) -> Column:

@@ -73,8 +73,11 @@ def heavy_hitters(
     ``column`` is an array of distinct elements per row.  Every element held
     by ``support * N`` rows or more is reported; none held by fewer than
     ``(support - error) * N`` is; each estimate is within ``error * N / 2``.
+    A task's counters lose at most a ``k``-th of the elements it has seen, so
+    ``k`` grows with the elements per row.
     """
-    k = int(math.ceil(1.0 / error))
+    held = df.agg(F.count("*").alias("rows"), F.sum(F.greatest(F.size(column), F.lit(0))).alias("elements")).first()
+    k = int(math.ceil(max(1.0, (held["elements"] or 0) / max(held["rows"], 1)) / error))
     summaries = df.select(column).mapInPandas(
         _partition_summary(column, k, frozenset(ignore)), _SUMMARY_DDL
     )

@@ -113,8 +113,9 @@ def build_polygon_index(
 
     # Edges, each listed in every grid row its y-range overlaps.
     e = F.col("e")
+    # Equal polygon rows share an id, so their common edges are listed once.
     bands = (
-        polys.select("_ge_pid", "_ge_s", F.explode(polygon_edges(g)).alias("e"))
+        polys.dropDuplicates(["_ge_pid"]).select("_ge_pid", "_ge_s", F.explode(polygon_edges(g)).alias("e"))
         .select(
             "_ge_pid",
             "e",

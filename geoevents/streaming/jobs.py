@@ -18,6 +18,9 @@ they are exhausted (``availableNow``) and return the resulting table.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -125,10 +128,14 @@ def running_counts_job(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         changed = batch.persist()
-        table.merge(
-            batch_id,
-            lambda current: current.join(changed.select(*keys), keys, "left_anti").unionByName(changed),
-        )
+        new_keys = changed.select(*(F.col(k).alias(f"new_{k}") for k in keys))
+
+        def replace(current: DataFrame) -> DataFrame:
+            # A NULL key is a group of its own, so it has to equal itself here.
+            same = reduce(and_, (current[k].eqNullSafe(new_keys[f"new_{k}"]) for k in keys))
+            return current.join(new_keys, same, "left_anti").unionByName(changed)
+
+        table.merge(batch_id, replace)
         changed.unpersist()
 
     writer = (
