@@ -12,6 +12,7 @@ many training texts.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -73,6 +74,15 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate(counts), np.concatenate(terms), np.concatenate(facts)
 
 
+def _shares(counts: np.ndarray, terms: np.ndarray, most: int = 200_000) -> Iterator[tuple[slice, np.ndarray]]:
+    """Runs of texts with about ``most`` terms together, and their terms; keeps scratch arrays small."""
+    ends, first = np.concatenate([[0], np.cumsum(counts)]), 0
+    while first < len(counts):
+        last = max(first + 1, int(np.searchsorted(ends, ends[first] + most, "right")) - 1)
+        yield slice(first, last), terms[ends[first] : ends[last]]
+        first = last
+
+
 @dataclass
 class FactorizationMachine:
     """Weights by feature: the terms in use, then the ranges of each statistic."""
@@ -87,10 +97,12 @@ class FactorizationMachine:
         """Only the terms in use, by their place in the vocabulary, and how many each text has."""
         number = np.full(1 << TERM_BITS, -1, np.int32)
         number[self.vocabulary] = np.arange(len(self.vocabulary))
-        terms = number[terms]
-        used = np.concatenate([[0], np.cumsum(terms >= 0)])
-        ends = np.concatenate([[0], np.cumsum(counts)])
-        return np.diff(used[ends]), terms[terms >= 0]
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int32))]
+        for some, own in _shares(counts, terms):
+            own = number[own]
+            used = np.concatenate([[0], np.cumsum(own >= 0)])
+            found.append((np.diff(used[np.concatenate([[0], np.cumsum(counts[some])])]), own[own >= 0]))
+        return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
 
     def _rows(self, counts: np.ndarray, terms: np.ndarray, facts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Features of all texts in one list, their values, and where each text begins."""
@@ -116,28 +128,27 @@ class FactorizationMachine:
     def scores(self, counts: np.ndarray, terms: np.ndarray, facts: np.ndarray) -> np.ndarray:
         """The probability of label 1 for each text."""
         counts, terms = self.known(counts, terms)
-        out, ends, first = np.zeros(len(counts)), np.concatenate([[0], np.cumsum(counts)]), 0
-        while first < len(counts):
-            last = max(first + 1, int(np.searchsorted(ends, ends[first] + 200_000, "right")) - 1)
-            rows = self._rows(counts[first:last], terms[ends[first] : ends[last]], facts[first:last])
-            out[first:last] = self._sums(*rows)[0]
-            first = last
+        out = np.zeros(len(counts))
+        for some, own in _shares(counts, terms):
+            out[some] = self._sums(*self._rows(counts[some], own, facts[some]))[0]
         return 1 / (1 + np.exp(-np.clip(out, -30, 30)))
 
 
 def telling_terms(counts: np.ndarray, terms: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """Bins of the terms whose shares among the texts of the two labels differ most, in order."""
     ones, rows = labels.sum(), max(1, len(labels))
-    with_one = np.bincount(terms, np.repeat(labels, counts), minlength=1)
-    with_any = np.bincount(terms, minlength=1)
+    with_one, with_any = np.zeros(1 << TERM_BITS), np.zeros(1 << TERM_BITS)
+    for some, own in _shares(counts, terms, 2_000_000):
+        with_one += np.bincount(own, np.repeat(labels[some], counts[some]), minlength=1 << TERM_BITS)
+        with_any += np.bincount(own, minlength=1 << TERM_BITS)
     expected = with_any * ones / rows
     spread = np.sqrt(np.maximum(expected * (1 - with_any / rows) * (1 - ones / rows), 0.25))
     gap = np.abs(with_one - expected) / spread
     return np.sort(np.argsort(-gap, kind="stable")[: min(MOST_TERMS, int((gap >= TELLING).sum()))])
 
 
-def fit(counts: np.ndarray, terms: np.ndarray, facts: np.ndarray, labels: np.ndarray, epochs: int = 12, batch: int = 128, rate: float = 0.3, sparse: float = 1e-4) -> FactorizationMachine:
-    """Fit by adaptive gradient steps on the logistic loss; the same rows give the same model."""
+def fit(counts: np.ndarray, terms: np.ndarray, facts: np.ndarray, labels: np.ndarray, ids: np.ndarray | None = None, epochs: int = 12, batch: int = 128, rate: float = 0.3, sparse: float = 1e-4) -> FactorizationMachine:
+    """Fit by adaptive gradient steps on the logistic loss; the same rows give the same model, in any order if they have ``ids``."""
     edges = np.quantile(facts, np.linspace(0, 1, RANGES + 1)[1:-1], axis=0).T if len(facts) else np.zeros((STATISTICS, RANGES - 1))
     common = telling_terms(counts, terms, labels)
     model, rng = FactorizationMachine(edges, common), np.random.default_rng(7)
@@ -150,8 +161,9 @@ def fit(counts: np.ndarray, terms: np.ndarray, facts: np.ndarray, labels: np.nda
     model.bias = float(np.log(share / (1 - share)))
     seen, seen_factors = np.full(width, 1e-6, np.float32), np.full((width, RANK), 1e-6, np.float32)
     ends = np.concatenate([[0], np.cumsum(counts)])
+    ranked = np.arange(len(labels)) if ids is None else np.argsort(ids, kind="stable")
     for _ in range(epochs):
-        order = rng.permutation(len(labels))
+        order = ranked[rng.permutation(len(labels))]
         for at in range(0, len(order), batch):
             some = order[at : at + batch]
             index, value, begin = model._rows(counts[some], np.concatenate([terms[ends[i] : ends[i + 1]] for i in some]), facts[some])
@@ -197,14 +209,14 @@ def fit_on(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str,
 
     # The chosen ids are few whatever the input, so every executor can hold them.
     found = docs.select(key, text, *metadata).join(F.broadcast(chosen), key)
-    got = found.select(key, "y", features(text, *metadata).alias("x")).limit(rows).toArrow().sort_by(key)
+    got = found.select(key, "y", features(text, *metadata).alias("x")).limit(rows).toArrow()
     if not got.num_rows:
         return fit(np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros((0, STATISTICS + len(metadata))), np.zeros(0))
     x = got["x"].combine_chunks()
     x = x.chunk(0) if isinstance(x, pa.ChunkedArray) else x
     counts = x.field("terms").value_lengths().to_numpy().astype(np.int64)
     facts = x.field("facts").flatten().to_numpy().reshape(len(counts), -1)
-    return fit(counts, x.field("terms").flatten().to_numpy(), facts, got["y"].to_numpy())
+    return fit(counts, x.field("terms").flatten().to_numpy(), facts, got["y"].to_numpy(), got[key].to_numpy())
 
 
 def score(model: FactorizationMachine, text: str | Column, metadata: tuple[str, ...] = ()) -> Column:
