@@ -9,13 +9,11 @@ setting.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Text layout of incident dates and publication times: 12-hour clock with AM/PM.
-EVENT_TIME_FORMAT = "MM/dd/yyyy hh:mm:ss a"
+# Text layout of incident dates and publication times, ``MM/dd/yyyy hh:mm:ss a``: 12-hour clock with AM/PM.
+EVENT_TIME_PATTERN = r"^\d\d/\d\d/(?!0000)\d{4} (0[1-9]|1[0-2]):[0-5]\d:[0-5]\d [AP]M\z"
 # Text layout of the date bounds given to the range report.
 DATE_BOUND_FORMAT = "MM/dd/yyyy"
 # Text layout of post timestamps (UTC).
@@ -87,14 +85,21 @@ def make_point(x: str | Column, y: str | Column) -> Column:
 # ---------------------------------------------------------------- time
 
 
-def parse_event_time(c: str | Column, fmt: str = EVENT_TIME_FORMAT) -> Column:
+def parse_event_time(c: str | Column) -> Column:
     """Strictly parse a 12-hour date-time text; anything else gives NULL.
 
+    The result is a wall-clock time without a zone, so it and the differences
+    between such times are the same whatever the session's time zone.
+
     Unpadded parts, hours above 12, impossible days, ISO text, blanks, halves
     of the day other than AM or PM in capitals, and junk all give NULL.
     """
-    parsed = F.try_to_timestamp(_col(c), F.lit(fmt))
-    return F.when(~_col(c).rlike("[a-z]"), parsed)
+    text = _col(c)
+    part = lambda start, length: F.substring(text, start, length)
+    hour = part(12, 2).try_cast("int") % 12 + F.when(part(21, 1) == "P", 12).otherwise(0)
+    day = F.concat_ws("-", part(7, 4), part(1, 2), part(4, 2))
+    clock = F.concat(F.lpad(hour.cast("string"), 2, "0"), part(14, 6))
+    return F.when(text.rlike(EVENT_TIME_PATTERN), F.concat_ws(" ", day, clock).try_cast("timestamp_ntz"))
 
 
 def parse_post_time(c: str | Column) -> Column:
@@ -113,13 +118,7 @@ def parse_date_bound(text: str, fmt: str = DATE_BOUND_FORMAT) -> Column:
         raise ValueError(f"unreadable date bound {text!r}; expected {fmt}") from exc
     if value.strftime(py_fmt) != text:
         raise ValueError(f"unreadable date bound {text!r}; expected {fmt}")
-    return F.try_to_timestamp(F.lit(text), F.lit(fmt))
-
-
-def date_parts(ts: str | Column) -> dict[str, Column]:
-    """Year, month and day of a timestamp, as integers."""
-    t = _col(ts)
-    return {"year": F.year(t), "month": F.month(t), "day": F.dayofmonth(t)}
+    return F.lit(value.isoformat(" ")).cast("timestamp_ntz")
 
 
 PERIOD_UNITS = ("year", "month", "day")
@@ -177,7 +176,3 @@ def has_keyword(keywords: str | Column, keyword: str) -> Column:
 def is_valid_label(c: str | Column) -> Column:
     """True for label text exactly ``true`` or ``false`` (after a cast to string)."""
     return F.coalesce(_col(c).cast("string").isin(*VALID_LABELS), F.lit(False))
-
-
-def null_safe_columns(names: Iterable[str]) -> list[Column]:
-    return [F.col(n) for n in names]

@@ -73,15 +73,24 @@ def build_pipeline(
     return ArrestStages(type_tokens, desc_tokens, type_tf, desc_tf, indexer, assembler, lr, pipeline)
 
 
-def usable_rows(tagged: DataFrame) -> DataFrame:
+def usable_rows(
+    tagged: DataFrame, primary_type: str = "primary_type", description: str = "description", arrest: str = "arrest", key: str = "id"
+) -> DataFrame:
     """Rows labelled exactly ``true`` or ``false`` with both texts present.
 
     The label is cast to text first, so a boolean column works as well.
     Rows with NULL text are dropped here because the tokenizer cannot read them.
+    The other arguments name the input's columns; the result always has ``id``,
+    ``primary_type``, ``description`` and ``arrest``.
     """
     return tagged.where(
-        is_valid_label("arrest") & F.col("primary_type").isNotNull() & F.col("description").isNotNull()
-    ).select("id", "primary_type", "description", F.col("arrest").cast("string").alias("arrest"))
+        is_valid_label(arrest) & F.col(primary_type).isNotNull() & F.col(description).isNotNull()
+    ).select(
+        F.col(key).alias("id"),
+        F.col(primary_type).alias("primary_type"),
+        F.col(description).alias("description"),
+        F.col(arrest).cast("string").alias("arrest"),
+    )
 
 
 def split_rows(rows: DataFrame, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
@@ -184,8 +193,10 @@ _RUNS: dict[tuple, ArrestRun] = {}
 
 
 def tuned_run(spark: SparkSession, folder: str, seed: int = SEED) -> ArrestRun:
-    """The tuned model of a table folder, fitted once per session."""
-    key = (spark.sparkContext.applicationId, folder, seed)
+    """The tuned model of a table folder, fitted once per session and state of its report files."""
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    state = T.crime_reports(spark, folder).select(file.alias("file")).distinct().agg(F.bit_xor("file")).first()[0]
+    key = (spark.sparkContext.applicationId, folder, state, seed)
     run = _RUNS.get(key)
     if run is None:
         usable = usable_rows(tagged_incidents(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
@@ -253,7 +264,8 @@ def arrest_tuning_grid(spark: SparkSession, folder: str) -> DataFrame:
 
 def arrest_model_single_fit(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
     """One fit with the default settings, scored on the held-out rows."""
-    usable = usable_rows(tagged_incidents(spark, folder))
+    # Fitting passes over the rows many times; without this each pass would tag them anew.
+    usable = usable_rows(tagged_incidents(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
     train, test = split_rows(usable, seed)
     model = build_pipeline().pipeline.fit(train)
     return weighted_metrics(confusion_matrix(model.transform(test)))

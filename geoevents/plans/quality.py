@@ -187,8 +187,8 @@ def typed_incident_frames(reports: DataFrame) -> tuple[DataFrame, DataFrame]:
     staged = d.select(
         "id",
         "case_number",
-        t.alias("event_time"),
-        u.alias("updated_on"),
+        t.cast("timestamp").alias("event_time"),
+        u.cast("timestamp").alias("updated_on"),
         "primary_type",
         "description",
         F.when(F.col("arrest") == "true", F.lit(True))

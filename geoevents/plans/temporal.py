@@ -82,7 +82,7 @@ def incident_times(spark: SparkSession, folder: str) -> DataFrame:
     return r.select(
         "id",
         "date",
-        t.alias("event_time"),
+        t.cast("timestamp").alias("event_time"),
         F.year(t).alias("year"),
         F.month(t).alias("month"),
         F.dayofmonth(t).alias("day"),

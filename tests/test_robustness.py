@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from geoevents.functions.columns import finite_double, parse_event_time
 from geoevents.operators.sketches import heavy_hitters
 from geoevents.operators.spatial import build_polygon_index
+from geoevents.plans.arrest import usable_rows
+from geoevents.plans.range_report import range_rows
 from geoevents.session import checkpoint_root
 from geoevents.sources.shapefile import read_shapefile, write_shapefile
 from geoevents.streaming.jobs import running_counts_job
@@ -66,3 +68,24 @@ def test_null_group_is_replaced_in_later_batches(spark, scratch):
         running_counts_job(counts, ["k"], table, f"{scratch}/checkpoint")
     got = {r.k: r.n for r in table.read().collect()}
     assert table.read().count() == 2 and got[None] == got["a"] == 2
+
+
+def test_delays_do_not_depend_on_the_time_zone(spark):
+    # Times around both clock changes of the year in Chicago, one of which does not exist there.
+    times = ["03/08/2020 01:30:00 AM", "03/08/2020 02:30:00 AM", "03/08/2020 03:30:00 AM", "11/01/2020 01:30:00 AM", "11/01/2020 12:30:00 PM"]
+    rows = spark.createDataFrame(list(zip(times, times[1:])), "a string, b string")
+    delay = F.unix_timestamp(parse_event_time("b")) - F.unix_timestamp(parse_event_time("a"))
+    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    try:
+        got = [tuple(r) for r in rows.select(delay, F.hour(parse_event_time("b"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == [(3600, 2), (3600, 3), (238 * 86400 - 7200, 1), (39600, 12)]
+
+
+def test_jobs_take_the_names_of_other_columns(spark):
+    rows = spark.createDataFrame(
+        [(1, "C1", "05/01/2016 01:00:00 PM", "-100.9", "38.4", "THEFT", "OVER $500", True)],
+        "ID long, CaseNumber string, Date string, x string, y string, PrimaryType string, Description string, Arrest boolean")
+    assert range_rows(rows, case="CaseNumber", date="Date").first().case_number == "C1"
+    assert tuple(usable_rows(rows, "PrimaryType", "Description", "Arrest", "ID").first()) == (1, "THEFT", "OVER $500", "true")
