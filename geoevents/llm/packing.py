@@ -12,9 +12,10 @@ from __future__ import annotations
 
 import heapq
 import os
+import struct
 import zlib
 from functools import lru_cache
-from itertools import count, pairwise
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -41,23 +42,18 @@ class WordTokenizer(dict):
         self.model = Tokenizer.from_file(path)
         self.model.encode_special_tokens = True
 
-    def tokenized(self, words: list[str]) -> dict[str, bytes]:
-        """The packed ids of each word, from one text of them all."""
-        found = self.model.encode(" ".join(words), add_special_tokens=False)
-        ids = np.array(found.ids, "<u4").tobytes()
-        starts = np.array([start for start, _ in found.offsets], np.int64)
-        ends = 4 * np.searchsorted(starts, np.cumsum([len(word) + 1 for word in words]))
-        return {word: ids[start:end] for word, (start, end) in zip(words, pairwise([0, *ends.tolist()]))}
+    def __missing__(self, word: str) -> bytes:
+        ids = self.model.encode(word, add_special_tokens=False).ids
+        ids = struct.pack(f"<{len(ids)}I", *ids)
+        if len(self) >= REMEMBERED:
+            self.clear()
+        if len(word) < LONG_WORD:
+            self[word] = ids
+        return ids
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian 32-bit numbers."""
-        words = text.replace("\n", " ").split(" ")
-        known = list(map(self.get, words))
-        new = self.tokenized(list({word for word, ids in zip(words, known) if ids is None}))
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self.update((word, ids) for word, ids in new.items() if len(word) < LONG_WORD)
-        return b"".join([new[word] if ids is None else ids for word, ids in zip(words, known)])
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 @lru_cache(maxsize=2)
