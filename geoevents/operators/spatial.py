@@ -7,10 +7,12 @@ to cells of one uniform grid and joined on the cell id:
 * every point gets exactly one cell, ``(floor(x / s), floor(y / s))``, so a
   pair can never be produced twice;
 * every polygon is expanded to the cells its bounding box covers.  Each cell
-  keeps only the polygon edges of its grid row that lie at or right of the
-  cell, which are all the edges a ray towards +x from a point in the cell
-  can meet.  A cell that no edge touches is wholly inside the polygon (kept
-  with no edges, so its points need no test) or wholly outside (dropped).
+  keeps the polygon edges that touch it.  A ray towards +x from a point in the
+  cell can also meet edges further right; a few upright edges that it crosses
+  equally often stand in for them.  A cell that no edge touches is wholly
+  inside the polygon (kept with no edges, so its points need no test) or
+  wholly outside (dropped).  Polygons with more points get more cells, so the
+  edges to test per point stay about the same.
 
 After the equi-join, points in boundary cells get the exact on-edge and
 crossing-parity test; points in interior cells pass straight through.
@@ -32,6 +34,7 @@ from pyspark.sql import functions as F
 from geoevents.functions.columns import finite_double
 from geoevents.functions.geometry import (
     inside_edges,
+    point_count,
     polygon_edges,
     ray_crosses,
     ring_points_x,
@@ -41,7 +44,7 @@ from geoevents.functions.geometry import (
 
 # Broadcast the cell index only below this many bytes (estimated from its rows).
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-# Grid cells along the longer side of each polygon's bounding box.
+# Least number of grid cells along the longer side of each polygon's bounding box.
 DEFAULT_CELLS_PER_SIDE = 8
 # Bytes assumed per index row and per stored edge when sizing the broadcast.
 _ROW_BYTES = 96
@@ -52,12 +55,34 @@ _FULL, _EDGES = "_ge_full", "_ge_edges"
 _EDGE_TYPE = "struct<ax:double,ay:double,bx:double,by:double>"
 
 
+def _stand_ins(edges: Column, x: Column, y0: Column, y1: Column) -> Column:
+    """Upright edges at ``x`` that a ray between ``y0`` and ``y1`` crosses an odd number of times whenever it does so for ``edges``.
+
+    A ray at height y crosses an edge when exactly one of its ends lies above y.  Ends that two
+    edges share thus cancel out, and only the heights that remain matter, two by two.
+    """
+    within = lambda y: F.greatest(F.least(y, y1), y0)
+    heights = F.sort_array(F.flatten(F.transform(edges, lambda e: F.array(within(e["ay"]), within(e["by"])))))
+    odd = F.aggregate(
+        heights,
+        F.array().cast("array<double>"),
+        lambda kept, y: F.when(F.get(kept, F.size(kept) - 1) == y, F.slice(kept, 1, F.size(kept) - 1)).otherwise(
+            F.concat(kept, F.array(y))
+        ),
+    )
+    upright = F.transform(
+        odd, lambda y, i: F.struct(x.alias("ax"), y.alias("ay"), x.alias("bx"), F.get(odd, i + 1).alias("by"))
+    )
+    return F.filter(upright, lambda e, i: i % 2 == 0)
+
+
 @dataclass
 class PolygonIndex:
     """Grid cells of a polygon layer with the edges each cell needs.
 
     Each polygon is gridded at its own level: cells of side ``2**level``,
-    where the level makes the polygon span about ``cells_per_side`` cells.
+    where the level makes the polygon span about ``cells_per_side`` cells, or
+    the square root of its number of points if that is more.
     Small polygons thus get small cells and large ones large cells, and a
     point probes one cell per level present in the layer.
     """
@@ -102,7 +127,7 @@ def build_polygon_index(
         .withColumn("_ge_ymin", F.array_min(ring_points_y(g)))
         .withColumn("_ge_ymax", F.array_max(ring_points_y(g)))
         .where(F.col("_ge_xmin").isNotNull())
-        .withColumn(_LV, F.ceil(F.log2(size / F.lit(float(cells_per_side)))).cast("int"))
+        .withColumn(_LV, F.ceil(F.log2(size / F.greatest(F.lit(float(cells_per_side)), F.sqrt(point_count(g))))).cast("int"))
         .withColumn("_ge_s", F.pow(F.lit(2.0), F.col(_LV)))
     )
     polys = polys.persist(StorageLevel.MEMORY_AND_DISK)
@@ -148,7 +173,12 @@ def build_polygon_index(
     kept = F.col("_ge_local")
     cx_mid = (F.col(_CX).cast("double") + 0.5) * S
     cy_mid = (F.col(_CY).cast("double") + 0.5) * S
-    touched = F.exists(kept, lambda ed: segment_hits_box(ed, x0, y0, x1, y1))
+    own = F.filter(kept, lambda ed: segment_hits_box(ed, x0, y0, x1, y1))
+
+    def lies_right(ed: Column) -> Column:
+        low, high = F.greatest(F.least(ed["ay"], ed["by"]), y0), F.least(F.greatest(ed["ay"], ed["by"]), y1)
+        return ~segment_hits_box(ed, x0, y0, x1, y1) & ray_crosses(ed, cx_mid, (low + high) / 2)
+
     centre_in = (
         F.aggregate(kept, F.lit(0), lambda acc, ed: acc + F.when(ray_crosses(ed, cx_mid, cy_mid), 1).otherwise(0))
         % 2
@@ -156,15 +186,19 @@ def build_polygon_index(
     )
     index = (
         cells.select(_LV, "_ge_s", _CX, _CY, *keys, local.alias("_ge_local"))
-        .withColumn("_ge_touched", touched)
+        .withColumn("_ge_own", own)
+        .withColumn("_ge_touched", F.size("_ge_own") > 0)
         .where(F.col("_ge_touched") | centre_in)
+        .withColumn("_ge_right", F.when(F.col("_ge_touched"), F.filter(kept, lies_right)))
         .select(
             _LV,
             _CX,
             _CY,
             *keys,
             (~F.col("_ge_touched")).alias(_FULL),
-            F.when(F.col("_ge_touched"), kept).otherwise(F.array().cast(f"array<{_EDGE_TYPE}>")).alias(_EDGES),
+            F.when(F.col("_ge_touched"), F.concat("_ge_own", _stand_ins(F.col("_ge_right"), x1 + S, y0, y1)))
+            .otherwise(F.col("_ge_own"))
+            .alias(_EDGES),
         )
         .persist(StorageLevel.MEMORY_AND_DISK)
     )

@@ -1,5 +1,6 @@
 """Point-in-polygon join against a brute-force ring test, on hand-made shapes."""
 
+import math
 import random
 
 from pyspark.sql import functions as F
@@ -112,3 +113,24 @@ def test_large_index_falls_back_to_a_shuffle_join(spark):
     df = spark.createDataFrame([(1, "1", "1")], "pid int, x string, y string")
     joined = spatial_join(df, idx, "x", "y", broadcast_bytes=0)
     assert sorted(r["code"] for r in joined.collect()) == ["A"]
+
+
+def _star(n):
+    """A ring of ``n`` points whose distance from the centre goes up and down."""
+    return ring(*((r * math.cos(a), r * math.sin(a)) for i in range(n) for a in [2 * math.pi * i / n] for r in [9 + math.sin(7 * a) + 0.05 * (i % 2)]))
+
+
+def test_detailed_polygons_need_few_edge_tests(spark):
+    rng = random.Random(3)
+    points = [(i, rng.uniform(-10.5, 10.5), rng.uniform(-10.5, 10.5)) for i in range(3000)]
+    tested = {}
+    for n in (100, 4000):
+        shape = poly(_star(n), ring((-1, -1), (1, -1), (1, 1), (-1, 1)))
+        index = build_polygon_index(spark.createDataFrame([("S", shape)], f"code string, geometry {POLYGON_DDL}"), ["code"])
+        located = spark.createDataFrame(points, "pid int, x double, y double")
+        got = {r["pid"] for r in spatial_join(located, index, "x", "y").collect()}
+        assert got == {i for i, x, y in points if _inside(x, y, shape)}
+        cells = {(r["_ge_lv"], r["_ge_cx"], r["_ge_cy"]): len(r["_ge_edges"]) for r in index.cells.collect()}
+        level = index.levels[0]
+        tested[n] = sum(cells.get((level, x // 2**level, y // 2**level), 0) for _, x, y in points) / len(points)
+    assert tested[4000] < 2 * tested[100] < 8
