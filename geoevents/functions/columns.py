@@ -76,12 +76,6 @@ def finite_double(c: str | Column) -> Column:
     return F.when(finite(d), d)
 
 
-def make_point(x: str | Column, y: str | Column) -> Column:
-    """A ``struct<x,y>`` point, NULL when either coordinate is missing."""
-    xc, yc = _col(x), _col(y)
-    return F.when(xc.isNotNull() & yc.isNotNull(), F.struct(xc.alias("x"), yc.alias("y")))
-
-
 # ---------------------------------------------------------------- time
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from geoevents.functions.columns import finite_double, has_keyword, parse_post_time, split_keywords
 from geoevents.operators.aggregates import top_k_per_group
 from geoevents.operators.sketches import heavy_hitters
-from geoevents.plans.common import COUNTY_TAG, county_index, prepared_posts_of, tag_posts
+from geoevents.plans.common import COUNTY_TAG, county_index, prepared_posts_of, split_readable, tag_posts, write_typed
 from geoevents.plans.sql_fragments import WITH_TAGGED_POSTS
 from geoevents.session import work_path
 from geoevents.sources import tables as T
@@ -89,17 +89,17 @@ def keyword_counts_by_county_multi(spark: SparkSession, folder: str, keywords=DE
 def post_keyword_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Every keyword with the posts holding it and its total occurrences.
 
-    One scan emits each element once (for occurrences) and each distinct
-    element of a row once more (for posts); one shuffle sums both.
+    With a row's elements in order, the first of each run of equal ones counts for the posts.
     """
-    kw = split_keywords(F.col("text"))
-    p = T.posts(spark, folder).select(kw.alias("kw"))
-    every = p.select(F.explode("kw").alias("keyword"), F.lit(1).alias("o"), F.lit(0).alias("p"))
-    once = p.select(F.explode(F.array_distinct("kw")).alias("keyword"), F.lit(0).alias("o"), F.lit(1).alias("p"))
+    words = T.posts(spark, folder).select(F.sort_array(split_keywords("text")).alias("kw"))
+    marked = F.transform(
+        "kw",
+        lambda word, i: F.struct(word.alias("keyword"), (~word.eqNullSafe(F.get("kw", i - 1))).alias("first")),
+    )
     return (
-        every.unionByName(once)
+        words.select(F.inline(marked))
         .groupBy("keyword")
-        .agg(F.sum("p").cast("long").alias("posts"), F.sum("o").cast("long").alias("occurrences"))
+        .agg(F.count_if("first").alias("posts"), F.count(F.lit(1)).alias("occurrences"))
     )
 
 
@@ -145,7 +145,12 @@ def distinct_posts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def typed_posts_frames(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split distinct posts into typed rows and a quarantine of ``id, column``.
+    """Distinct posts as typed rows and a quarantine of ``id, column``."""
+    return split_readable(staged_posts(posts), "column")
+
+
+def staged_posts(posts: DataFrame) -> DataFrame:
+    """Distinct posts in typed columns, with the first column that could not be read.
 
     The quarantine names the first failing column in the order Timestamp,
     Longitude, Latitude, text.
@@ -160,7 +165,7 @@ def typed_posts_frames(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
         .when(lat.isNull(), F.lit("Latitude"))
         .when(F.col("text").isNull(), F.lit("text"))
     )
-    staged = d.select(
+    return d.select(
         "id",
         ts.alias("event_time"),
         lon.alias("lon"),
@@ -169,16 +174,10 @@ def typed_posts_frames(posts: DataFrame) -> tuple[DataFrame, DataFrame]:
         "lang",
         reason.alias("_ge_reason"),
     )
-    good = staged.where(F.col("_ge_reason").isNull()).drop("_ge_reason")
-    bad = staged.where(F.col("_ge_reason").isNotNull()).select("id", F.col("_ge_reason").alias("column"))
-    return good, bad
 
 
 def typed_posts_job(posts: DataFrame, output: str, quarantine: str) -> DataFrame:
-    good, bad = typed_posts_frames(posts)
-    good.write.mode("overwrite").parquet(output)
-    bad.write.mode("overwrite").parquet(quarantine)
-    return posts.sparkSession.read.parquet(output)
+    return write_typed(staged_posts(posts), output, quarantine, "column")
 
 
 def typed_posts(spark: SparkSession, folder: str) -> DataFrame:
@@ -210,3 +209,22 @@ WITH p AS MATERIALIZED (SELECT row_number() OVER () AS rid, string_split(lower(t
 e AS (SELECT rid, unnest(kw) AS keyword FROM p)
 SELECT keyword, count(DISTINCT rid) AS posts, count(*) AS occurrences FROM e GROUP BY keyword
 """
+
+PREPARE_POSTS_SQL = WITH_TAGGED_POSTS + """
+SELECT GEOID AS CountyID, string_split(lower(text), ',') AS keywords, Timestamp FROM tagged_posts
+"""
+
+KEYWORD_COUNTS_BY_COUNTY_MULTI_SQL = WITH_TAGGED_POSTS + """
+SELECT keyword, GEOID AS CountyID, count(*) AS count
+FROM tagged_posts JOIN (VALUES ('click'), ('sale'), ('music')) k(keyword) ON list_contains(string_split(lower(text), ','), keyword)
+GROUP BY ALL
+"""
+
+TOP_KEYWORDS_PER_COUNTY_SQL = WITH_TAGGED_POSTS + """
+, words AS (SELECT GEOID AS CountyID, unnest(list_distinct(string_split(lower(text), ','))) AS keyword FROM tagged_posts),
+counts AS (SELECT CountyID, keyword, count(*) AS posts FROM words WHERE keyword <> '' GROUP BY ALL)
+SELECT CountyID, CAST(row_number() OVER (PARTITION BY CountyID ORDER BY posts DESC, keyword) AS INTEGER) AS rank, keyword, posts
+FROM counts QUALIFY rank <= 5
+"""
+
+DISTINCT_POSTS_SQL = "SELECT DISTINCT * FROM posts"

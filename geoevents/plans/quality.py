@@ -8,7 +8,7 @@ version the feed with grouping and joins only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geoevents.functions.columns import (
@@ -19,7 +19,9 @@ from geoevents.functions.columns import (
     normalize_column_names,
     parse_event_time,
 )
-from geoevents.operators.aggregates import latest_per_key, table_diff
+from geoevents.operators.aggregates import latest_per_key
+from geoevents.plans.common import write_typed
+from geoevents.plans.sql_fragments import finite_double as finite_double_sql
 from geoevents.plans.sql_fragments import strict_event_time
 from geoevents.session import work_path
 from geoevents.sources import tables as T
@@ -46,39 +48,31 @@ def version_order(col: str = "updated_on"):
 
 
 def incident_validation_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows failing each input check, counted over the whole raw table."""
+    """Rows failing each input check, counted over the whole raw table in one scan.
+
+    Checks run once per distinct row and count it as often as it was delivered.
+    """
     r = T.crime_reports(spark, folder)
-    checks = r.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(parse_event_time("date").isNull().cast("long")).alias("date_unreadable"),
-        F.sum(F.when(finite_double("x").isNull(), 1).otherwise(0)).cast("long").alias("x_unreadable"),
-        F.sum(F.when(finite_double("y").isNull(), 1).otherwise(0)).cast("long").alias("y_unreadable"),
-        F.sum((~is_valid_label("arrest")).cast("long")).alias("arrest_invalid"),
-        F.sum(F.col("case_number").isNull().cast("long")).alias("case_number_null"),
-    )
-    # Distinct rows per id, then per-table totals: one chain of two shuffles.
-    per_id = (
+    failing = {
+        "date_unreadable": parse_event_time("date").isNull(),
+        "x_unreadable": finite_double("x").isNull(),
+        "y_unreadable": finite_double("y").isNull(),
+        "arrest_invalid": ~is_valid_label("arrest"),
+        "case_number_null": F.col("case_number").isNull(),
+    }
+    totals = (
         r.groupBy(*r.columns)
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.count(F.lit(1)).alias("_ge_n"))
         .groupBy("id")
-        .agg(F.count(F.lit(1)).alias("v"))
         .agg(
-            F.sum("v").cast("long").alias("distinct_rows"),
-            F.sum((F.col("v") >= 2).cast("long")).alias("revised_id"),
+            *(F.sum(F.when(bad, F.col("_ge_n")).otherwise(0)).alias(check) for check, bad in failing.items()),
+            F.sum(F.col("_ge_n") - 1).alias("exact_repeat"),
+            (F.count(F.lit(1)) >= 2).cast("long").alias("revised_id"),
         )
     )
-    c = checks.first()
-    d = per_id.first()
-    rows = [
-        ("date_unreadable", int(c["date_unreadable"] or 0)),
-        ("x_unreadable", int(c["x_unreadable"] or 0)),
-        ("y_unreadable", int(c["y_unreadable"] or 0)),
-        ("arrest_invalid", int(c["arrest_invalid"] or 0)),
-        ("case_number_null", int(c["case_number_null"] or 0)),
-        ("exact_repeat", int(c["rows"] or 0) - int(d["distinct_rows"] or 0)),
-        ("revised_id", int(d["revised_id"] or 0)),
-    ]
-    return spark.createDataFrame(rows, "check string, failing bigint")
+    checks = [*failing, "exact_repeat", "revised_id"]
+    counts = totals.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in checks))
+    return counts.unpivot([], checks, "check", "failing")
 
 
 def arrest_value_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,9 +113,9 @@ def latest_incident_versions_of(reports: DataFrame) -> DataFrame:
 
 
 def latest_incident_versions_job(reports: DataFrame, output: str) -> DataFrame:
-    """Write one row per incident id, clustered by id, replacing earlier output."""
+    """Write one row per incident id, each file sorted by id, replacing earlier output."""
     latest = latest_incident_versions_of(reports)
-    latest.repartitionByRange("id").sortWithinPartitions("id").write.mode("overwrite").parquet(output)
+    latest.sortWithinPartitions("id").write.mode("overwrite").parquet(output)
     return reports.sparkSession.read.parquet(output)
 
 
@@ -131,16 +125,16 @@ def latest_incident_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incident_version_diff(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct rows that differ between each incident's first and latest versions."""
+    """Distinct rows that differ between each incident's first and latest versions.
+
+    A row has one time, so it is in both versions only where they are the same.
+    """
     r = T.crime_reports(spark, folder)
-    cols = r.columns
-    t = parse_event_time("updated_on")
-    stamped = r.distinct().withColumn("_ge_t", t).where(F.col("_ge_t").isNotNull())
-    bounds = stamped.groupBy("id").agg(F.min("_ge_t").alias("_ge_lo"), F.max("_ge_t").alias("_ge_hi"))
-    both = stamped.join(bounds, "id")
-    first = both.where(F.col("_ge_t") == F.col("_ge_lo")).select(*cols)
-    latest = both.where(F.col("_ge_t") == F.col("_ge_hi")).select(*cols)
-    return table_diff(first, latest, "side", ("first", "latest"))
+    t, versions = F.col("_ge_t"), Window.partitionBy("id")
+    stamped = r.distinct().withColumn("_ge_t", parse_event_time("updated_on")).where(t.isNotNull())
+    bounds = stamped.withColumn("_ge_lo", F.min(t).over(versions)).withColumn("_ge_hi", F.max(t).over(versions))
+    side = F.when(t == F.col("_ge_lo"), "first").when(t == F.col("_ge_hi"), "latest")
+    return bounds.where("_ge_lo < _ge_hi").select(side.alias("side"), *r.columns).where("side is not null")
 
 
 def late_incident_reports(spark: SparkSession, folder: str, late_after: int = LATE_AFTER_SECONDS) -> DataFrame:
@@ -171,8 +165,8 @@ def approx_report_delay_quantiles(spark: SparkSession, folder: str, accuracy: in
     )
 
 
-def typed_incident_frames(reports: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split distinct reports into typed rows and a quarantine of ``id, reason``."""
+def staged_incidents(reports: DataFrame) -> DataFrame:
+    """Distinct reports in typed columns, with the reason why a row could not be read."""
     d = normalize_column_names(reports).distinct()
     t = parse_event_time("date")
     u = parse_event_time("updated_on")
@@ -184,7 +178,7 @@ def typed_incident_frames(reports: DataFrame) -> tuple[DataFrame, DataFrame]:
         .when(x.isNull(), F.lit("x_unreadable"))
         .when(y.isNull(), F.lit("y_unreadable"))
     )
-    staged = d.select(
+    return d.select(
         "id",
         "case_number",
         t.cast("timestamp").alias("event_time"),
@@ -198,16 +192,10 @@ def typed_incident_frames(reports: DataFrame) -> tuple[DataFrame, DataFrame]:
         y.alias("y"),
         reason.alias("_ge_reason"),
     )
-    good = staged.where(F.col("_ge_reason").isNull()).drop("_ge_reason")
-    bad = staged.where(F.col("_ge_reason").isNotNull()).select("id", F.col("_ge_reason").alias("reason"))
-    return good, bad
 
 
 def typed_incidents_job(reports: DataFrame, output: str, quarantine: str) -> DataFrame:
-    good, bad = typed_incident_frames(reports)
-    good.write.mode("overwrite").parquet(output)
-    bad.write.mode("overwrite").parquet(quarantine)
-    return reports.sparkSession.read.parquet(output)
+    return write_typed(staged_incidents(reports), output, quarantine, "reason")
 
 
 def typed_incidents(spark: SparkSession, folder: str) -> DataFrame:
@@ -228,6 +216,35 @@ SELECT primary_type, count(*) AS rows, CAST(sum(CASE WHEN arrest = 'true' THEN 1
 FROM crime_reports WHERE arrest IN ('true', 'false') GROUP BY primary_type
 """
 
+INCIDENT_VALIDATION_REPORT_SQL = f"""
+WITH ids AS (SELECT id, count(*) AS versions FROM (SELECT DISTINCT * FROM crime_reports) GROUP BY id)
+SELECT 'date_unreadable' AS "check", count(*) AS failing FROM crime_reports WHERE {strict_event_time("date")} IS NULL
+UNION ALL SELECT 'x_unreadable', count(*) FROM crime_reports WHERE {finite_double_sql("x")} IS NULL
+UNION ALL SELECT 'y_unreadable', count(*) FROM crime_reports WHERE {finite_double_sql("y")} IS NULL
+UNION ALL SELECT 'arrest_invalid', count(*) FROM crime_reports WHERE coalesce(arrest NOT IN ('true', 'false'), true)
+UNION ALL SELECT 'case_number_null', count(*) FROM crime_reports WHERE case_number IS NULL
+UNION ALL SELECT 'exact_repeat', (SELECT count(*) FROM crime_reports) - (SELECT CAST(coalesce(sum(versions), 0) AS BIGINT) FROM ids)
+UNION ALL SELECT 'revised_id', count(*) FROM ids WHERE versions >= 2
+"""
+
+INCIDENT_VERSION_DIFF_SQL = f"""
+WITH t AS (SELECT DISTINCT *, {strict_event_time("updated_on")} AS _t FROM crime_reports),
+ends AS (SELECT id, min(_t) AS lo, max(_t) AS hi FROM t GROUP BY id),
+first AS (SELECT t.* EXCLUDE (_t) FROM t JOIN ends ON t.id = ends.id AND _t = lo),
+latest AS (SELECT t.* EXCLUDE (_t) FROM t JOIN ends ON t.id = ends.id AND _t = hi)
+SELECT 'first' AS side, * FROM (FROM first EXCEPT FROM latest)
+UNION ALL SELECT 'latest', * FROM (FROM latest EXCEPT FROM first)
+"""
+
+TYPED_INCIDENTS_SQL = f"""
+SELECT id, case_number, {strict_event_time("date")} AS event_time, {strict_event_time("updated_on")} AS updated_on,
+       primary_type, description, CASE arrest WHEN 'true' THEN true WHEN 'false' THEN false END AS arrest,
+       {finite_double_sql("x")} AS x, {finite_double_sql("y")} AS y
+FROM (SELECT DISTINCT * FROM crime_reports)
+WHERE {strict_event_time("date")} IS NOT NULL AND {strict_event_time("updated_on")} IS NOT NULL
+  AND {finite_double_sql("x")} IS NOT NULL AND {finite_double_sql("y")} IS NOT NULL
+"""
+
 REPEATED_INCIDENT_IDS_SQL = """
 WITH v AS (SELECT *, count(*) AS n FROM crime_reports GROUP BY ALL)
 SELECT id, CAST(sum(n) AS BIGINT) AS rows, count(*) AS versions FROM v GROUP BY id HAVING sum(n) >= 2

@@ -8,7 +8,6 @@ the library pick a scratch folder of its own and register it.
 
 from __future__ import annotations
 
-import os
 import re
 import tempfile
 import uuid
@@ -46,21 +45,3 @@ def stream_glob(folder: str, name: str) -> str:
     base = f"{name}.parquet"
     # A one-character class keeps the pattern a glob while matching only this name.
     return f"{folder.rstrip('/')}/{base[:-1]}[{base[-1]}]"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can open a local path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def is_local(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_parent(path: str) -> None:
-    if is_local(path):
-        os.makedirs(os.path.dirname(local_path(path)) or ".", exist_ok=True)

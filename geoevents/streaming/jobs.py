@@ -43,6 +43,8 @@ from geoevents.session import stream_glob, work_path
 from geoevents.sources import tables as T
 from geoevents.streaming.versioned import VersionedTable
 
+# Buckets of the tables keyed by incident id; a batch rewrites those that it touches.
+ID_BUCKETS = 32
 # Lateness allowed to hourly keyword windows before they are final.
 DEFAULT_LATENESS = "2 hours"
 
@@ -244,11 +246,13 @@ def latest_versions_job(reports: DataFrame, table: VersionedTable, checkpoint: s
     slim = reports.select(*LATEST_COLUMNS).withColumn("_ge_order", version_order("updated_on"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        newest = latest_per_key(batch, "id", F.col("_ge_order"))
+        newest = latest_per_key(batch, "id", F.col("_ge_order")).persist()
         table.merge(
             batch_id,
             lambda current: latest_per_key(current.unionByName(newest), "id", F.col("_ge_order")),
+            changed=newest,
         )
+        newest.unpersist()
 
     writer = slim.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     return _run(writer, available_now)
@@ -257,7 +261,7 @@ def latest_versions_job(reports: DataFrame, table: VersionedTable, checkpoint: s
 def stream_latest_incident_versions(spark: SparkSession, folder: str) -> DataFrame:
     """The latest version of every crime incident, maintained by upserting on id."""
     base = work_path(spark, "stream_latest_incidents")
-    table = VersionedTable(spark, f"{base}/table", _LATEST_DDL)
+    table = VersionedTable(spark, f"{base}/table", _LATEST_DDL, "id", ID_BUCKETS)
     latest_versions_job(report_stream(spark, stream_glob(folder, T.CRIME_REPORTS)), table, f"{base}/checkpoint")
     return table.read().select(*LATEST_COLUMNS)
 
@@ -305,7 +309,7 @@ def upsert_tagged_job(
                 .select("id", "updated_on", "arrest", "primary_type", ZIP_TAG, "_ge_order", "_ge_version")
             )
 
-        table.merge(batch_id, apply)
+        table.merge(batch_id, apply, changed=newest)
         newest.unpersist()
 
     writer = keyed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
@@ -315,7 +319,7 @@ def upsert_tagged_job(
 def upsert_prepared_incidents(spark: SparkSession, folder: str) -> DataFrame:
     """The tagged incident table after merging every report batch, newer versions winning."""
     base = work_path(spark, "upsert_prepared_incidents")
-    table = VersionedTable(spark, f"{base}/table", _TAGGED_DDL)
+    table = VersionedTable(spark, f"{base}/table", _TAGGED_DDL, "id", ID_BUCKETS)
     upsert_tagged_job(
         report_stream(spark, stream_glob(folder, T.CRIME_REPORTS)), zip_index(spark, folder), table, f"{base}/checkpoint"
     )

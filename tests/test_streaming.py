@@ -84,8 +84,27 @@ def test_latest_versions_upsert_keeps_newest(spark, scratch):
     source, ckpt = os.path.join(scratch, "source"), os.path.join(scratch, "ckpt")
     for i, rows in enumerate(batches):
         spark.createDataFrame(rows, T.CRIME_DDL).coalesce(1).write.parquet(os.path.join(source, f"b{i}"))
-    table = VersionedTable(spark, os.path.join(scratch, "table"), S._LATEST_DDL)
+    table = VersionedTable(spark, os.path.join(scratch, "table"), S._LATEST_DDL, "id", 4)
     stream = spark.readStream.schema(T.CRIME_DDL).option("maxFilesPerTrigger", 1).parquet(os.path.join(source, "*"))
     S.latest_versions_job(stream, table, ckpt)
     got = {r["id"]: (r["updated_on"], r["arrest"]) for r in table.read().collect()}
     assert got == {1: ("02/01/2020 10:00:00 AM", "true"), 2: ("01/01/2020 10:00:00 AM", "false")}
+
+
+def test_merge_rewrites_only_the_buckets_of_its_keys(spark, scratch):
+    table = VersionedTable(spark, os.path.join(scratch, "table"), "id long, n int", "id", 8)
+
+    def upsert(batch_id, rows):
+        new = spark.createDataFrame(rows, "id long, n int")
+        table.merge(batch_id, lambda current: current.join(new, "id", "left_anti").unionByName(new), changed=new)
+        return table.bucket_paths()
+
+    first = upsert(0, [(i, 0) for i in range(100)])
+    second = upsert(1, [(7, 1)])
+    assert len(first) == 8 and [first[b] == second[b] for b in first].count(False) == 1
+    assert upsert(1, [(8, 5)]) == second
+    third = upsert(2, [(7, 2)])
+    replaced = {first[b] for b in first} - set(second.values())
+    assert not any(map(os.path.exists, replaced)) and all(map(os.path.exists, [*second.values(), *third.values()]))
+    again = VersionedTable(spark, os.path.join(scratch, "table"), "id long, n int", "id", 8)
+    assert _rows(again.read()) == Counter([(i, 2 if i == 7 else 0) for i in range(100)])
