@@ -29,7 +29,9 @@ from geoevents.llm.components import saved
 SEQUENCE = 4096
 # Id that ends every document.
 END = 2
-REMEMBERED, LONG_WORD = 1_000_000, 64
+# Words whose ids a worker remembers, about 220 bytes each, before it forgets those not met since as many words ago.
+# Longer words are not remembered.
+REMEMBERED, LONG_WORD = 250_000, 64
 
 
 class WordTokenizer(dict):
@@ -41,11 +43,15 @@ class WordTokenizer(dict):
 
         self.model = Tokenizer.from_file(path)
         self.model.encode_special_tokens = True
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.model.encode(word, add_special_tokens=False).ids
-        ids = struct.pack(f"<{len(ids)}I", *ids)
+        ids = self.older.pop(word, None)
+        if ids is None:
+            found = self.model.encode(word, add_special_tokens=False).ids
+            ids = struct.pack(f"<{len(found)}I", *found)
         if len(self) >= REMEMBERED:
+            self.older = dict(self)
             self.clear()
         if len(word) < LONG_WORD:
             self[word] = ids
