@@ -29,8 +29,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The group of near copies that each document belongs to."""
-    return near_duplicates(read_table(spark, folder, "documents"))
+    """The group of near copies that each document belongs to, and how many documents it links with."""
+    return near_duplicates(read_table(spark, folder, "documents"), links=True)
 
 
 def _scored(docs: DataFrame, held_out: Column, score: Column, least: float) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from geoevents.llm import jaccard
 from geoevents.llm.jaccard import near_duplicates
 from geoevents.llm.repeats import remove_repeats
 
@@ -50,6 +51,28 @@ def test_groups_equal_brute_force(spark, texts):
     assert len(set(root.values())) < len(root) - 20
 
 
+def test_every_link_inside_a_group_counts(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "CHUNK", 16)
+    rng, base = random.Random(5), [f"w{i}" for i in range(60)]
+    rows = [" ".join(f"x{rng.randrange(999)}" if rng.random() < 0.03 else w for w in base) for _ in range(90)]
+    rows += [rows[0]] * 3 + ["", None, "alone here"]
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} or {tuple(w)} - {()} for w in ((t or "").split() for t in rows)]
+    links = [sum(100 * len(a & b) >= 75 * len(a | b) > 0 for b in sets) - bool(a) for a in sets]
+    got = {r.doc_id: r.n_links for r in near_duplicates(frame(spark, dict(enumerate(rows))), links=True).collect()}
+    assert got == dict(enumerate(links))
+    # Some sets of the largest group don't link with each other.
+    assert 10 < max(links) < 80
+
+
+def test_a_text_without_id_links_its_near_copies(spark):
+    base = [f"w{i}" for i in range(60)]
+    one, other = [*base], [*base]
+    one[10], other[40] = "x", "y"
+    rows = [(None, " ".join(base), "x", 1), (7, " ".join(one), "x", 1), (9, " ".join(other), "x", 1)]
+    got = {r.doc_id: (r.component_id, r.n_links) for r in near_duplicates(spark.createDataFrame(rows, SCHEMA), links=True).collect()}
+    assert got == {None: (7, 2), 7: (7, 1), 9: (7, 1)}
+
+
 def test_repeats_equal_brute_force(spark, texts):
     first, words = {}, {k: (t or "").encode().split() for k, t in texts.items()}
     for k, w in words.items():
