@@ -49,7 +49,8 @@ def _first_owner(hashes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.
 
 def _earlier_elsewhere(owners: np.ndarray, run: np.ndarray) -> np.ndarray:
     starts = np.flatnonzero(np.diff(run, prepend=-1))
-    return owners > np.minimum.reduceat(owners.view(np.int64), starts)[run].view(np.uint64)
+    owners = owners.view(np.int64)
+    return owners > np.minimum.reduceat(owners, starts)[run]
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = WINDOW, details: bool = False) -> DataFrame:

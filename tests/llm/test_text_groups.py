@@ -92,6 +92,12 @@ def test_repeats_equal_brute_force(spark, texts):
         assert changed[k].text == (kept if any(gone) else texts[k])
 
 
+def test_negative_ids_come_first(spark):
+    text = " ".join(f"w{i}" for i in range(20))
+    rows = spark.createDataFrame([(i, text, "x", 1) for i in range(-3, 12)], SCHEMA)
+    assert {r.doc_id for r in remove_repeats(rows, details=True).collect() if r.n_removed == 0} == {-3}
+
+
 def test_empty_table_and_null_or_repeated_ids(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert near_duplicates(empty).collect() == [] and remove_repeats(empty).collect() == []
