@@ -33,12 +33,17 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates; rows without an id all stay."""
-    copies, number = fresh_name(docs, "copies"), fresh_name(docs, "number")
-    first = near_duplicates(docs).where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias(copies))
-    found = docs.join(first, "doc_id", "left").where(F.col(copies).isNotNull() | F.col("doc_id").isNull())
+    """The document with the smallest id of each group of near duplicates; rows without an id all stay.
+
+    Different texts that share an id count as documents of their own.
+    """
+    own, copies, number = (fresh_name(docs, name) for name in ("own", "copies", "number"))
+    pair = F.struct("doc_id", F.xxhash64("text")).cast(f"struct<id:{docs.schema['doc_id'].dataType.simpleString()},text:bigint>")
+    named = docs.withColumn(own, F.when(F.col("doc_id").isNotNull(), pair))
+    first = near_duplicates(named, own).where(F.col(own) == F.col("component_id")).groupBy(own).agg(F.count("*").alias(copies))
+    found = named.join(first, own, "left").where(F.col(copies).isNotNull() | F.col("doc_id").isNull())
     repeated = F.coalesce(F.col(copies) > 1, F.lit(False))
-    once = found.where(repeated).withColumn(number, F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))).where(F.col(number) == 1)
+    once = found.where(repeated).withColumn(number, F.row_number().over(Window.partitionBy(own).orderBy("text"))).where(F.col(number) == 1)
     return found.where(~repeated).select(docs.columns).union(once.select(docs.columns))
 
 
