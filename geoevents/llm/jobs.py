@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoevents.llm.bpe import token_bytes, token_ids, vocabulary_path
+from geoevents.llm.clusters import cluster_vectors
 from geoevents.llm.hamming import nearest_codes
 from geoevents.llm.jaccard import near_duplicates
 from geoevents.llm.packing import pack_documents
@@ -85,6 +86,11 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return near_vectors(read_table(spark, folder, "embeddings"))
 
 
+def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest of 16 centroids for every embedding, after three exact rounds."""
+    return cluster_vectors(read_table(spark, folder, "embeddings"))
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest embeddings, by the signs of their components, of every twentieth one."""
     return nearest_codes(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
