@@ -12,13 +12,14 @@ from __future__ import annotations
 
 import heapq
 import os
-import struct
 import zlib
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
@@ -29,13 +30,23 @@ from geoevents.llm.components import saved
 SEQUENCE = 4096
 # Id that ends every document.
 END = 2
-# Words whose ids a worker remembers, about 220 bytes each, before it forgets those not met since as many words ago.
-# Longer words are not remembered.
-REMEMBERED, LONG_WORD = 250_000, 64
+# Signs of ASCII, but for the apostrophe, which can begin a word's end.
+SIGNS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+# Bytes of texts that are tokenised together: more share more words, but take more memory.
+TOGETHER = 16 << 20
 
 
-class WordTokenizer(dict):
-    """Ids of whole texts by a tokenizer that never joins words over a blank; remembers recent words."""
+def _spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The places of all spans (start, length), one span after the other."""
+    ends = np.cumsum(lengths)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
+
+
+class WordTokenizer:
+    """Ids of whole texts by a tokenizer that folds case and parts texts at blanks and between letters and signs.
+
+    Each different word of a batch of texts is tokenised once.  The vocabulary must mark the ends of words.
+    """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -43,23 +54,49 @@ class WordTokenizer(dict):
 
         self.model = Tokenizer.from_file(path)
         self.model.encode_special_tokens = True
-        self.older: dict[str, bytes] = {}
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self.older.pop(word, None)
-        if ids is None:
-            found = self.model.encode(word, add_special_tokens=False).ids
-            ids = struct.pack(f"<{len(found)}I", *found)
-        if len(self) >= REMEMBERED:
-            self.older = dict(self)
-            self.clear()
-        if len(word) < LONG_WORD:
-            self[word] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        """The ids as little-endian 32-bit numbers."""
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+        self.ends = np.zeros(self.model.get_vocab_size(), bool)
+        self.ends[[i for token, i in self.model.get_vocab().items() if token.endswith("</w>")]] = True
+        whole, parted = self._each(["Ab c.", "ab  c ."])
+        if whole != parted or self.ends[whole].sum() != 3:
+            raise ValueError("the tokenizer must fold case, mark the ends of words and part letters from signs")
+
+    def _each(self, words: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.model.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _lengths(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words that are nothing but letters, tokenised as one text, and how many each word has."""
+        ids = np.array(self._each([" ".join(words.to_pylist())])[0], np.uint32)
+        return ids, np.diff(np.flatnonzero(self.ends[ids]) + 1, prepend=0)
+
+    def word_ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of different words, one word after the other, and how many each has."""
+        folded = pc.ascii_lower(words)
+        letters = pc.ascii_rtrim(folded, SIGNS)
+        # The small letter of U+0130 is two characters, of which one is a sign.
+        plain = pc.and_not(pc.utf8_is_alpha(letters), pc.match_substring(letters, "\u0130"))
+        signs = pc.replace_substring_regex(folded, r"^\pL+", "")
+        # A plain word is a run of letters and a run of signs, which may be empty; any other is tokenised by itself.
+        letters = pc.if_else(plain, letters, None).dictionary_encode()
+        rest = pc.if_else(plain, signs, folded).dictionary_encode()
+        ids, lengths = self._lengths(letters.dictionary)
+        others = self._each(rest.dictionary.to_pylist())
+        ids = np.concatenate([ids, *(np.array(i, np.uint32) for i in others)])
+        lengths = np.concatenate([lengths, [len(i) for i in others], [0]]).astype(np.int64)
+        starts = np.cumsum(lengths) - lengths
+        runs = np.stack([letters.indices.fill_null(len(lengths) - 1).to_numpy(), rest.indices.to_numpy() + len(letters.dictionary)], axis=1)
+        return ids[_spread(starts[runs.ravel()], lengths[runs.ravel()])], lengths[runs].sum(1)
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text as little-endian 32-bit numbers; a null counts as an empty text."""
+        words = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        found = words.flatten().dictionary_encode()
+        ids, lengths = self.word_ids(found.dictionary)
+        starts, which = np.cumsum(lengths) - lengths, found.indices.to_numpy()
+        before = np.concatenate([[0], np.cumsum(lengths[which])])
+        raw = ids[_spread(starts[which], lengths[which])].astype("<u4").tobytes()
+        ends = (4 * before[np.concatenate([[0], np.cumsum(words.value_lengths().to_numpy())])]).tolist()
+        for start, end in zip(ends, ends[1:]):
+            yield raw[start:end]
 
 
 @lru_cache(maxsize=2)
@@ -68,6 +105,15 @@ def word_tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
+def _encoded(texts: pa.Array, tokenizer: WordTokenizer) -> Iterator[bytes]:
+    """The ids of each text of a column, taken together up to about ``TOGETHER`` bytes of text."""
+    ends, first = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)), 0
+    while first < len(texts):
+        last = max(first + 1, int(np.searchsorted(ends, (ends[first - 1] if first else 0) + TOGETHER, "right")))
+        yield from tokenizer.encode(texts.slice(first, last - first))
+        first = last
+
+
 def plan_packs(histogram: dict[int, int], size: int = SEQUENCE) -> tuple[np.ndarray, int]:
     """Slots (length, pieces of that length before, first sequence, offset) by length and rank, and the number of sequences."""
     # Packs alike form one group: (-free tokens, number, packs, (length, shorter pattern)).  The shortest packs come first.
@@ -115,8 +161,8 @@ def document_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text:
     def cut(batches):
         for batch in batches:
             keys, rows, ids = [], [], []
-            for i, t in enumerate(batch.column(1)):
-                tokens = word_tokenizer(tokenizer).encode(t.as_py() or "") + np.array([END], "<u4").tobytes()
+            for i, tokens in enumerate(_encoded(batch.column(1), word_tokenizer(tokenizer))):
+                tokens += np.array([END], "<u4").tobytes()
                 for start in range(0, len(tokens), 4 * size):
                     piece = tokens[start : start + 4 * size]
                     keys.append(i)
