@@ -11,6 +11,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -21,6 +22,8 @@ from geoevents.llm.blocks import fresh_name
 
 # Rows that share one set of index lists, about.
 INDEX_BLOCK = 4096
+# Matches that are collected together.
+RUN = 256
 # A query of more alternatives is not worth its trigrams.
 MOST_STRINGS = 64
 
@@ -103,6 +106,20 @@ def candidates(docs: DataFrame, row: Column, text: str, rules: tuple[Rule, ...]
     return found.select("x.kind", F.explode("x.rows").alias("row")).groupBy("row").agg(F.collect_set("kind").alias("kinds"))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed a single time."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _in_runs(values: Column, state: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """The states after each run of at most ``RUN`` values, where ``add(state, run)`` starts from the state before.
+
+    What a run collects is thus never copied while later runs collect theirs.
+    """
+    run = lambda v: F.transform(F.sequence(F.lit(0), F.greatest(F.size(v) - 1, F.lit(0)), F.lit(RUN)), lambda i: F.slice(v, i + 1, F.lit(RUN)))
+    return F.aggregate(_once(values, run), F.array(state), lambda done, part: F.concat(done, F.array(add(F.element_at(done, -1), part))))
+
+
 def _spans(text: Column, rule: Rule, number: int) -> Column:
     """Array of (start, number, end) of a rule's matches in order, in characters, end exclusive."""
     pattern = F.lit(rule.pattern)
@@ -110,7 +127,7 @@ def _spans(text: Column, rule: Rule, number: int) -> Column:
     values = F.regexp_extract_all(text, pattern, F.lit(rule.value)) if rule.value else hits
     # What lies between the matches tells where they are.
     parts = F.arrays_zip(F.slice(F.split(text, rule.pattern, -1), 1, F.size(hits)).alias("gap"), hits.alias("hit"), values.alias("value"))
-    kind = "array<struct<start:int,number:int,end:int>>"
+    none = F.array().cast("array<struct<start:int,number:int,end:int>>")
 
     def add(state: Column, part: Column) -> Column:
         start = state["at"] + F.length(part["gap"])
@@ -118,8 +135,9 @@ def _spans(text: Column, rule: Rule, number: int) -> Column:
         span = F.array(F.struct(start.alias("start"), F.lit(number).alias("number"), end.alias("end")))
         return F.struct(end.alias("at"), F.when(F.length(part["value"]) >= rule.least, F.concat(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
 
-    zero = F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("spans"))
-    return F.when(F.regexp_like(text, pattern), F.aggregate(parts, zero, add)["spans"]).otherwise(F.array().cast(kind))
+    begin = lambda at: F.struct(at.alias("at"), none.alias("spans"))
+    found = _in_runs(parts, begin(F.lit(0)), lambda before, run: F.aggregate(run, begin(before["at"]), add))
+    return F.when(F.regexp_like(text, pattern), F.flatten(F.transform(found, lambda s: s["spans"]))).otherwise(none)
 
 
 def find_secrets(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> tuple[DataFrame, str]:
@@ -151,13 +169,20 @@ def redact_secrets(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...]
     found, spans = find_secrets(docs, text, rules)
     body = F.col(text)
 
-    def cut(state: Column, s: Column) -> Column:
-        fresh = s["start"] >= state["at"]
-        return F.struct(
-            F.greatest(s["end"], state["at"]).alias("at"),
-            F.when(fresh, F.concat(state["done"], F.substr(body, state["at"] + 1, s["start"] - state["at"]), F.lit(REDACTED))).otherwise(state["done"]).alias("done"),
-        )
+    begin = lambda at: F.struct(at.alias("at"), F.lit("").alias("done"))
+
+    def cut(before: Column, run: Column) -> Column:
+        """The text from where the last run ended to the end of this one, with marks."""
+        first = before["at"]
+
+        def mark(state: Column, s: Column, part: Column) -> Column:
+            between = F.substr(part, state["at"] - first + 1, s["start"] - state["at"])
+            marked = F.when(s["start"] >= state["at"], F.concat(state["done"], between, F.lit(REDACTED))).otherwise(state["done"])
+            return F.struct(F.greatest(s["end"], state["at"]).alias("at"), marked.alias("done"))
+
+        last = F.greatest(first, F.array_max(F.transform(run, lambda s: s["end"])))
+        return _once(F.substr(body, first + 1, last - first), lambda part: F.aggregate(run, begin(first), lambda state, s: mark(state, s, part)))
 
-    zero = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
-    marked = F.aggregate(spans, zero, cut, lambda s: F.concat(s["done"], F.substr(body, s["at"] + 1)))
+    runs = _in_runs(F.col(spans), begin(F.lit(0)), cut)
+    marked = _once(runs, lambda r: F.concat(F.array_join(F.transform(r, lambda s: s["done"]), ""), F.substr(body, F.element_at(r, -1)["at"] + 1)))
     return found.withColumn(text, F.when(F.size(spans) > 0, marked).otherwise(body)).drop(spans)
