@@ -26,8 +26,9 @@ from geoevents.llm.words import WORD_BASE, distinct, runs, span_hashes, split_wo
 
 # Bins of the hashed words and stems (as bits), bytes of a stem, factors, and ranges of a statistic.
 TERM_BITS, STEM, RANK, RANGES = 20, 5, 8, 12
-# Terms get weights if their shares among the two labels differ by so many standard errors: at most so many terms.
-TELLING, MOST_TERMS = 4.0, 4096
+# A term is telling if its shares among the two labels differ by so many standard errors; any other term counts for
+# so much of a telling one, which is enough to learn pairs of terms that tell nothing alone.
+TELLING, FAINT = 4.0, 0.1
 # Labelled texts that a model is fitted on at most; they are collected as features of a few kB each.
 FIT_ROWS = 20_000
 
@@ -85,10 +86,11 @@ def _shares(counts: np.ndarray, terms: np.ndarray, most: int = 200_000) -> Itera
 
 @dataclass
 class FactorizationMachine:
-    """Weights by feature: the terms in use, then the ranges of each statistic."""
+    """Weights by feature: the terms of the labelled texts, how much each counts, then the ranges of each statistic."""
 
     edges: np.ndarray
     vocabulary: np.ndarray
+    strength: np.ndarray
     bias: float = 0.0
     linear: np.ndarray = field(default_factory=lambda: np.zeros(0, np.float32))
     factors: np.ndarray = field(default_factory=lambda: np.zeros((0, RANK), np.float32))
@@ -116,7 +118,9 @@ class FactorizationMachine:
         is_term[spots] = False
         index[spots], index[is_term] = ranges.ravel(), terms
         value[spots] = FACT_VALUE
-        value[is_term] = np.repeat(TERMS_VALUE / np.sqrt(np.maximum(counts, 1)), counts)
+        strength = self.strength[terms]
+        size = np.sqrt(np.bincount(np.repeat(np.arange(texts), counts), strength**2, minlength=texts))
+        value[is_term] = TERMS_VALUE * strength / np.repeat(size, counts)
         return index, value, begin[:texts]
 
     def _sums(self, index, value, begin):
@@ -134,33 +138,35 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-np.clip(out, -30, 30)))
 
 
-def telling_terms(counts: np.ndarray, terms: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Bins of the terms whose shares among the texts of the two labels differ most, in order."""
+def term_strengths(counts: np.ndarray, terms: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bins of all terms of the texts, in order, and how much each counts."""
     ones, rows = labels.sum(), max(1, len(labels))
     with_one, with_any = np.zeros(1 << TERM_BITS), np.zeros(1 << TERM_BITS)
     for some, own in _shares(counts, terms, 2_000_000):
         with_one += np.bincount(own, np.repeat(labels[some], counts[some]), minlength=1 << TERM_BITS)
         with_any += np.bincount(own, minlength=1 << TERM_BITS)
+    used = np.flatnonzero(with_any)
+    with_one, with_any = with_one[used], with_any[used]
     expected = with_any * ones / rows
     spread = np.sqrt(np.maximum(expected * (1 - with_any / rows) * (1 - ones / rows), 0.25))
-    gap = np.abs(with_one - expected) / spread
-    return np.sort(np.argsort(-gap, kind="stable")[: min(MOST_TERMS, int((gap >= TELLING).sum()))])
+    return used, np.where(np.abs(with_one - expected) >= TELLING * spread, 1, FAINT).astype(np.float32)
 
 
-def fit(counts: np.ndarray, terms: np.ndarray, facts: np.ndarray, labels: np.ndarray, ids: np.ndarray | None = None, epochs: int = 12, batch: int = 128, rate: float = 0.3, sparse: float = 1e-4) -> FactorizationMachine:
+def fit(counts: np.ndarray, terms: np.ndarray, facts: np.ndarray, labels: np.ndarray, ids: np.ndarray | None = None, epochs: int = 8, batch: int = 128, rate: float = 0.3, sparse: float = 1e-4) -> FactorizationMachine:
     """Fit by adaptive gradient steps on the logistic loss; the same rows give the same model, in any order if they have ``ids``."""
     edges = np.quantile(facts, np.linspace(0, 1, RANGES + 1)[1:-1], axis=0).T if len(facts) else np.zeros((STATISTICS, RANGES - 1))
-    common = telling_terms(counts, terms, labels)
-    model, rng = FactorizationMachine(edges, common), np.random.default_rng(7)
+    used, strength = term_strengths(counts, terms, labels)
+    model, rng = FactorizationMachine(edges, used, strength), np.random.default_rng(7)
     counts, terms = model.known(counts, terms)
-    width = len(common) + len(edges) * RANGES
+    width = len(used) + len(edges) * RANGES
     model.linear, model.factors = np.zeros(width, np.float32), rng.normal(0, 0.02, (width, RANK)).astype(np.float32)
     if not len(labels):
         return model
     share = np.clip(labels.mean(), 0.01, 0.99)
     model.bias = float(np.log(share / (1 - share)))
     seen, seen_factors = np.full(width, 1e-6, np.float32), np.full((width, RANK), 1e-6, np.float32)
-    ends = np.concatenate([[0], np.cumsum(counts)])
+    # Numbers the features of a batch; all zero between batches.
+    ends, number = np.concatenate([[0], np.cumsum(counts)]), np.zeros(width, np.int64)
     ranked = np.arange(len(labels)) if ids is None else np.argsort(ids, kind="stable")
     for _ in range(epochs):
         order = ranked[rng.permutation(len(labels))]
@@ -171,7 +177,11 @@ def fit(counts: np.ndarray, terms: np.ndarray, facts: np.ndarray, labels: np.nda
             error = ((1 / (1 + np.exp(-np.clip(z, -30, 30))) - labels[some]) / len(some)).astype(np.float32)
             size = np.diff(np.append(begin, len(index)))
             pull = np.repeat(error, size) * value
-            used, place = np.unique(index, return_inverse=True)
+            number[index] = 1
+            used = np.flatnonzero(number)
+            number[used] = np.arange(len(used))
+            place = number[index]
+            number[used] = 0
             step = np.bincount(place, pull, minlength=len(used)).astype(np.float32)
             seen[used] += step**2
             pace = rate / np.sqrt(seen[used])

@@ -1,9 +1,14 @@
 """Held-out quality of the text classifiers, on texts made up for the test."""
 
+import math
 import random
+from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from geoevents.llm.factorization import RANGES, fit, text_features
 from geoevents.llm.quality import fit_quality, quality_score
 from geoevents.llm.toxicity import fit_toxicity, toxicity_score
 
@@ -32,6 +37,39 @@ def test_quality_and_toxicity_on_held_out_texts(spark):
     assert sum((r.t >= 0.3) == r.toxic for r in held_out) >= 0.97 * len(held_out)
 
 
+def test_pairs_of_words_that_tell_nothing_alone(spark):
+    # Each of the four words is as common in toxic texts as in clean ones; only how they meet decides.
+    rng, words = random.Random(8), [f"word{c}{d}" for c in "abcdefghkl" for d in "klmnopqrst"]
+    docs, labels = [], []
+    for i in range(3000):
+        text = [rng.choice(words) for _ in range(30)]
+        text[4], text[20] = ("grumbler", "praise")[i % 2], ("people", "weather")[i // 2 % 2]
+        docs.append((i, " ".join(text)))
+        labels.append((i, int(i % 2 == i // 2 % 2)))
+    docs, labels = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, toxic int")
+    score = toxicity_score(fit_toxicity(docs, labels.where("doc_id % 5 != 0")))
+    held_out = docs.where("doc_id % 5 = 0").join(labels, "doc_id").select("toxic", score.alias("s")).collect()
+    assert sum((r.s >= 0.3) == r.toxic for r in held_out) >= 0.97 * len(held_out)
+
+
+def test_score_equals_the_sum_over_all_pairs():
+    texts = pa.array(["one two three two", "four", "", None, "One! two, unseen words", "three four five six"])
+    counts, terms, facts = text_features(texts)
+    model = fit(counts, terms, facts, np.array([1, 0, 1, 0, 1, 0]))
+    counts, terms, facts = text_features(texts)
+    ends = np.cumsum(counts)
+    got = model.scores(counts, terms, facts)
+    place = {int(b): i for i, b in enumerate(model.vocabulary)}
+    for i, (end, n) in enumerate(zip(ends, counts)):
+        own = [place[b] for b in terms[end - n : end].tolist() if b in place]
+        size = sum(float(model.strength[p]) ** 2 for p in own) ** 0.5
+        x = [(p, 3.0 * float(model.strength[p]) / size) for p in own]
+        x += [(len(place) + k * RANGES + int(sum(e <= facts[i, k] for e in edges)), 1.0) for k, edges in enumerate(model.edges)]
+        z = model.bias + sum(float(model.linear[p]) * v for p, v in x)
+        z += sum(float(model.factors[p] @ model.factors[q]) * v * w for (p, v), (q, w) in combinations(x, 2))
+        assert abs(got[i] - 1 / (1 + math.exp(-z))) < 1e-4
+
+
 def test_fit_without_labels(spark):
     docs = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
     model = fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
