@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Text bytes in a block: its arrays then take about 150 MB in a Python worker.
-BLOCK_BYTES = 8 << 20
+# Text bytes in a block: its arrays then take about 100 MB in a Python worker.
+BLOCK_BYTES = 4 << 20
 
 
 def fresh_name(df: DataFrame, name: str) -> str:

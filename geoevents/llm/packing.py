@@ -33,7 +33,7 @@ END = 2
 # Signs of ASCII, but for the apostrophe, which can begin a word's end.
 SIGNS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 # Bytes of texts that are tokenised together: more share more words, but take more memory.
-TOGETHER = 16 << 20
+TOGETHER = 8 << 20
 
 
 def _spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
