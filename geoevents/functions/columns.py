@@ -97,8 +97,9 @@ def parse_event_time(c: str | Column) -> Column:
 
 
 def parse_post_time(c: str | Column) -> Column:
-    """Strictly parse a post's ``yyyy-MM-dd HH:mm:ss`` timestamp text."""
-    return F.try_to_timestamp(_col(c), F.lit(POST_TIME_FORMAT))
+    """Strictly parse a post's ``yyyy-MM-dd HH:mm:ss`` timestamp text, which is UTC whatever the session's time zone."""
+    zoned = F.concat(_col(c), F.lit(" +00:00"))
+    return F.try_to_timestamp(zoned, F.lit(f"{POST_TIME_FORMAT} xxx"))
 
 
 def parse_date_bound(text: str, fmt: str = DATE_BOUND_FORMAT) -> Column:
@@ -122,7 +123,7 @@ def check_period_unit(unit: str) -> str:
     """Lower-case a period unit name and reject anything but year, month or day."""
     u = unit.strip().lower()
     if u not in PERIOD_UNITS:
-        raise ValueError(f"invalid time unit {unit!r}; choose from year, month or day")
+        raise ValueError(f"no period is called {unit!r}: {', '.join(PERIOD_UNITS)} are known")
     return u
 
 

@@ -31,7 +31,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geoevents.functions.columns import finite_double
+from geoevents.functions.columns import to_double
 from geoevents.functions.geometry import (
     inside_edges,
     point_count,
@@ -41,6 +41,7 @@ from geoevents.functions.geometry import (
     ring_points_y,
     segment_hits_box,
 )
+from geoevents.sources.storage import files_state
 
 # Broadcast the cell index only below this many bytes (estimated from its rows).
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -114,9 +115,9 @@ def build_polygon_index(
     with a NULL geometry contain nothing and are left out.
     """
     g = F.col("_ge_g")
-    size = F.greatest(
-        F.col("_ge_xmax") - F.col("_ge_xmin"), F.col("_ge_ymax") - F.col("_ge_ymin"), F.lit(1e-300)
-    )
+    sides = [F.col("_ge_xmax") - F.col("_ge_xmin"), F.col("_ge_ymax") - F.col("_ge_ymin")]
+    # A polygon without extent still gets cells that a long can number.
+    size = F.greatest(*sides, *(F.abs(F.col(f"_ge_{end}")) * 1e-9 for end in ("xmin", "xmax", "ymin", "ymax")), F.lit(1e-9))
     polys = (
         polygons.where(F.col(geometry).isNotNull())
         .select(*[F.col(k) for k in keys], F.col(geometry).alias("_ge_g"))
@@ -238,8 +239,8 @@ def spatial_join(
     if clash:
         raise ValueError(f"point columns {sorted(clash)} collide with polygon keys")
     xmin, ymin, xmax, ymax = index.extent
-    px = finite_double(x) if isinstance(x, str) else x
-    py = finite_double(y) if isinstance(y, str) else y
+    px = to_double(x) if isinstance(x, str) else x
+    py = to_double(y) if isinstance(y, str) else y
     probes = F.array(
         *[
             F.struct(
@@ -250,9 +251,10 @@ def spatial_join(
             for lv in index.levels
         ]
     )
+    # A generator, unlike a projection, is never copied into the filter, so the texts are read once per row.
+    once = F.inline(F.array(F.struct(px.cast("double").alias(_PX), py.cast("double").alias(_PY))))
     located = (
-        points.withColumn(_PX, px)
-        .withColumn(_PY, py)
+        points.select("*", once)
         .where(F.col(_PX).between(F.lit(xmin), F.lit(xmax)) & F.col(_PY).between(F.lit(ymin), F.lit(ymax)))
         .withColumn("_ge_probe", F.explode(probes))
         .select("*", "_ge_probe.*")
@@ -281,7 +283,8 @@ def tag_with_region(
     return joined.select(*[F.col(c) for c in points.columns], F.col(key).alias(alias))
 
 
-_INDEX_CACHE: dict[tuple, PolygonIndex] = {}
+# The index of each layer, with the state of the layer's files when it was built.
+_INDEX_CACHE: dict[tuple, tuple[tuple, PolygonIndex]] = {}
 
 
 def cached_polygon_index(
@@ -290,7 +293,7 @@ def cached_polygon_index(
     geometry: str = "geometry",
     cells_per_side: int = DEFAULT_CELLS_PER_SIDE,
 ) -> PolygonIndex:
-    """Build a layer's index once per session and reuse it across jobs."""
+    """Build a layer's index once per session and reuse it across jobs until the layer's files change."""
     spark = polygons.sparkSession
     token = (
         spark.sparkContext.applicationId,
@@ -299,8 +302,12 @@ def cached_polygon_index(
         geometry,
         cells_per_side,
     )
-    idx = _INDEX_CACHE.get(token)
-    if idx is None:
+    state = files_state(polygons.inputFiles())
+    known, idx = _INDEX_CACHE.get(token, (None, None))
+    if known != state:
+        if idx is not None:
+            # Its cached rows would otherwise be taken for those of the new files.
+            idx.unpersist()
         idx = build_polygon_index(polygons, keys, geometry, cells_per_side)
-        _INDEX_CACHE[token] = idx
+        _INDEX_CACHE[token] = state, idx
     return idx

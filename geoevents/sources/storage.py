@@ -7,6 +7,8 @@ cluster's shared storage.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 
 def filesystem(path: str):
     """A pyarrow file system and the plain path inside it."""
@@ -34,3 +36,13 @@ def exists(fs, path: str) -> bool:
     from pyarrow import fs as pafs
 
     return fs.get_file_info(path).type != pafs.FileType.NotFound
+
+
+def files_state(paths: list[str]) -> tuple:
+    """Path, size and time of change of each file, which tell whether any was replaced."""
+    found = []
+    for path in sorted(paths):
+        fs, plain = filesystem(unquote(path) if path.startswith("file:") else path)
+        info = fs.get_file_info(plain)
+        found.append((path, info.size, info.mtime_ns))
+    return tuple(found)

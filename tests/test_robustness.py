@@ -6,11 +6,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from geoevents.functions.columns import finite_double, parse_event_time
+from geoevents.functions.columns import finite_double, parse_event_time, parse_post_time
 from geoevents.operators.sketches import heavy_hitters
 from geoevents.operators.spatial import build_polygon_index
 from geoevents.plans.arrest import usable_rows
-from geoevents.plans.range_report import range_rows
+from geoevents.plans.range_report import range_report_job, range_rows
 from geoevents.session import checkpoint_root
 from geoevents.sources.shapefile import read_shapefile, write_shapefile
 from geoevents.streaming.jobs import running_counts_job
@@ -89,3 +89,22 @@ def test_jobs_take_the_names_of_other_columns(spark):
         "ID long, CaseNumber string, Date string, x string, y string, PrimaryType string, Description string, Arrest boolean")
     assert range_rows(rows, case="CaseNumber", date="Date").first().case_number == "C1"
     assert tuple(usable_rows(rows, "PrimaryType", "Description", "Arrest", "ID").first()) == (1, "THEFT", "OVER $500", "true")
+
+
+def test_range_report_keeps_outer_spaces_and_quotes(spark, scratch):
+    cases = [" HX1 ", 'a "quoted", one', "\ttab", None]
+    rows = [("-100.9", "38.4", c, "01/02/2016 01:00:00 PM") for c in cases]
+    tagged = spark.createDataFrame(rows, "x string, y string, case_number string, date string")
+    written = range_report_job(tagged, f"{scratch}/report", preview_rows=0)
+    assert {r.case_number for r in written.collect()} == set(cases)
+
+
+def test_post_times_are_utc_in_any_session(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+        rows = spark.createDataFrame([("2024-03-10 02:30:00",), ("2024-03-10 02:30:00 +05:00",), ("2024-3-10 02:30:00",), (None,)], "t string")
+        got = [r.s for r in rows.select(F.unix_seconds(parse_post_time("t")).alias("s")).collect()]
+        assert got == [1710037800, None, None, None]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

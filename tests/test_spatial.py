@@ -6,7 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from geoevents.functions.geometry import POLYGON_DDL
-from geoevents.operators.spatial import build_polygon_index, spatial_join
+from geoevents.operators.spatial import build_polygon_index, cached_polygon_index, spatial_join
 
 
 def ring(*pts):
@@ -134,3 +134,26 @@ def test_detailed_polygons_need_few_edge_tests(spark):
         level = index.levels[0]
         tested[n] = sum(cells.get((level, x // 2**level, y // 2**level), 0) for _, x, y in points) / len(points)
     assert tested[4000] < 2 * tested[100] < 8
+
+
+def test_polygons_without_extent(spark):
+    layer = [("P", poly(ring((1, 1), (1, 1), (1, 1)))), ("O", poly(ring((0, 0), (0, 0)))), ("S", poly(ring((0, 0), (2, 0), (2, 2), (0, 2))))]
+    index = build_polygon_index(spark.createDataFrame(layer, f"code string, geometry {POLYGON_DDL}"), ["code"])
+    points = spark.createDataFrame([(1, "1", "1"), (2, "1.5", "1"), (3, "0", "0")], "pid int, x string, y string")
+    assert sorted((r.pid, r.code) for r in spatial_join(points, index, "x", "y").collect()) == [(1, "P"), (1, "S"), (2, "S"), (3, "O"), (3, "S")]
+
+
+def test_a_replaced_layer_gets_a_new_index(spark, scratch):
+    points = spark.createDataFrame([(1, "1", "1"), (2, "11", "11")], "pid int, x string, y string")
+    for left, inside in ((0, 1), (10, 2), (0, 1)):
+        square = poly(ring((left, left), (left + 2, left), (left + 2, left + 2), (left, left + 2)))
+        spark.createDataFrame([("Q", square)], f"code string, geometry {POLYGON_DDL}").coalesce(1).write.mode("overwrite").parquet(f"{scratch}/layer one")
+        for _ in range(2):
+            index = cached_polygon_index(spark.read.parquet(f"{scratch}/layer one"), ["code"])
+            assert [r.pid for r in spatial_join(points, index, "x", "y").collect()] == [inside]
+
+
+def test_coordinate_texts_are_read_once(spark):
+    points = spark.createDataFrame([(1, "1", "1")], "pid int, x string, y string")
+    plan = spatial_join(points, build_polygon_index(_layer(spark), ["code"]), "x", "y")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 2
