@@ -22,14 +22,15 @@ from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import HashingTF, StringIndexer, Tokenizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, StringIndexer, StringIndexerModel, Tokenizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit, TrainValidationSplitModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geoevents.functions.columns import is_valid_label
-from geoevents.plans.common import tagged_incidents
+from geoevents.plans.common import ZIP_TAG, tagged_incidents
+from geoevents.session import work_path
 from geoevents.sources import tables as T
 
 SEED = 42
@@ -74,14 +75,14 @@ def build_pipeline(
 
 
 def usable_rows(
-    tagged: DataFrame, primary_type: str = "primary_type", description: str = "description", arrest: str = "arrest", key: str = "id"
+    tagged: DataFrame, primary_type: str = "primary_type", description: str = "description", arrest: str = "arrest", key: str = "id", keep: tuple[str, ...] = ()
 ) -> DataFrame:
     """Rows labelled exactly ``true`` or ``false`` with both texts present.
 
     The label is cast to text first, so a boolean column works as well.
     Rows with NULL text are dropped here because the tokenizer cannot read them.
     The other arguments name the input's columns; the result always has ``id``,
-    ``primary_type``, ``description`` and ``arrest``.
+    ``primary_type``, ``description`` and ``arrest``, and the columns named in ``keep``.
     """
     return tagged.where(
         is_valid_label(arrest) & F.col(primary_type).isNotNull() & F.col(description).isNotNull()
@@ -90,6 +91,7 @@ def usable_rows(
         F.col(primary_type).alias("primary_type"),
         F.col(description).alias("description"),
         F.col(arrest).cast("string").alias("arrest"),
+        *keep,
     )
 
 
@@ -199,7 +201,7 @@ def tuned_run(spark: SparkSession, folder: str, seed: int = SEED) -> ArrestRun:
     key = (spark.sparkContext.applicationId, folder, state, seed)
     run = _RUNS.get(key)
     if run is None:
-        usable = usable_rows(tagged_incidents(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
+        usable = usable_rows(tagged_incidents(spark, folder), keep=(ZIP_TAG,)).persist(StorageLevel.MEMORY_AND_DISK)
         run = tune(usable, seed)
         _RUNS[key] = run
     return run
@@ -220,6 +222,14 @@ def arrest_prediction(spark: SparkSession, folder: str, preview_rows: int = PREV
     return metrics
 
 
+def arrest_prediction_by_zip(spark: SparkSession, folder: str) -> DataFrame:
+    """How often the tuned model is right on the test rows of each ZIP area."""
+    scored = tuned_run(spark, folder).test_predictions()
+    right = F.sum((F.col("label") == F.col("prediction")).cast("long"))
+    found = scored.groupBy(ZIP_TAG).agg(F.count("*").alias("test_rows"), right.alias("correct"))
+    return found.withColumn("accuracy", F.col("correct") / F.col("test_rows"))
+
+
 def arrest_confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Test rows per (true label, predicted label) of the tuned model."""
     return confusion_matrix(tuned_run(spark, folder).test_predictions())
@@ -253,6 +263,37 @@ def arrest_predictions_all(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def save_model(model: PipelineModel, path: str) -> None:
+    """Store a fitted arrest model; fails if the path exists."""
+    model.write().save(path)
+
+
+def score_reports(reports: DataFrame, model: PipelineModel) -> DataFrame:
+    """The reports with ``predicted``, the likelier outcome, and ``probability``, that of ``true``.
+
+    Needs ``primary_type`` and ``description``, which may not be NULL.  The label column is not read, so it may hold anything.
+    """
+    labels = next(list(s.labels) for s in model.stages if isinstance(s, StringIndexerModel))
+    features = PipelineModel([s for s in model.stages if not isinstance(s, StringIndexerModel)])
+    true = vector_to_array("probability")[labels.index("true")] if "true" in labels else F.lit(0.0)
+    scored = features.transform(reports).withColumn("_ge_true", true)
+    predicted = F.when(F.col("_ge_true") > 0.5, "true").otherwise("false")
+    return scored.select(*reports.columns, predicted.alias("predicted"), F.col("_ge_true").alias("probability"))
+
+
+def without_outcome(reports: DataFrame) -> DataFrame:
+    """Reports with both texts whose arrest label is missing or is not exactly ``true`` or ``false``."""
+    return reports.where(~is_valid_label("arrest") & F.col("primary_type").isNotNull() & F.col("description").isNotNull()).select(
+        "id", "primary_type", "description", "arrest")
+
+
+def predict_missing_arrests(spark: SparkSession, folder: str) -> DataFrame:
+    """Likely outcomes of the reports without a usable arrest label, by the tuned model as saved and loaded again."""
+    path = work_path(spark, "arrest_model")
+    save_model(tuned_run(spark, folder).best, path)
+    return score_reports(without_outcome(T.crime_reports(spark, folder)), PipelineModel.load(path))
+
+
 def arrest_tuning_grid(spark: SparkSession, folder: str) -> DataFrame:
     """Validation area under the ROC curve of each of the 16 settings."""
     run = tuned_run(spark, folder)
