@@ -142,10 +142,10 @@ def term_strengths(counts: np.ndarray, terms: np.ndarray, labels: np.ndarray) ->
     """Bins of all terms of the texts, in order, and how much each counts."""
     ones, rows = labels.sum(), max(1, len(labels))
     with_one, with_any = np.zeros(1 << TERM_BITS), np.zeros(1 << TERM_BITS)
-    for some, own in _shares(counts, terms, 2_000_000):
+    for some, own in _shares(counts, terms):
         with_one += np.bincount(own, np.repeat(labels[some], counts[some]), minlength=1 << TERM_BITS)
         with_any += np.bincount(own, minlength=1 << TERM_BITS)
-    used = np.flatnonzero(with_any)
+    used = np.flatnonzero(with_any).astype(np.int32)
     with_one, with_any = with_one[used], with_any[used]
     expected = with_any * ones / rows
     spread = np.sqrt(np.maximum(expected * (1 - with_any / rows) * (1 - ones / rows), 0.25))
@@ -157,7 +157,6 @@ def fit(counts: np.ndarray, terms: np.ndarray, facts: np.ndarray, labels: np.nda
     edges = np.quantile(facts, np.linspace(0, 1, RANGES + 1)[1:-1], axis=0).T if len(facts) else np.zeros((STATISTICS, RANGES - 1))
     used, strength = term_strengths(counts, terms, labels)
     model, rng = FactorizationMachine(edges, used, strength), np.random.default_rng(7)
-    counts, terms = model.known(counts, terms)
     width = len(used) + len(edges) * RANGES
     model.linear, model.factors = np.zeros(width, np.float32), rng.normal(0, 0.02, (width, RANK)).astype(np.float32)
     if not len(labels):
@@ -167,12 +166,15 @@ def fit(counts: np.ndarray, terms: np.ndarray, facts: np.ndarray, labels: np.nda
     seen, seen_factors = np.full(width, 1e-6, np.float32), np.full((width, RANK), 1e-6, np.float32)
     # Numbers the features of a batch; all zero between batches.
     ends, number = np.concatenate([[0], np.cumsum(counts)]), np.zeros(width, np.int64)
+    # Terms are renamed batch by batch, so that the driver holds them once only.
+    known = np.zeros(1 << TERM_BITS, np.int32)
+    known[used] = np.arange(len(used))
     ranked = np.arange(len(labels)) if ids is None else np.argsort(ids, kind="stable")
     for _ in range(epochs):
         order = ranked[rng.permutation(len(labels))]
         for at in range(0, len(order), batch):
             some = order[at : at + batch]
-            index, value, begin = model._rows(counts[some], np.concatenate([terms[ends[i] : ends[i + 1]] for i in some]), facts[some])
+            index, value, begin = model._rows(counts[some], known[np.concatenate([terms[ends[i] : ends[i + 1]] for i in some])], facts[some])
             z, total, vx = model._sums(index, value, begin)
             error = ((1 / (1 + np.exp(-np.clip(z, -30, 30))) - labels[some]) / len(some)).astype(np.float32)
             size = np.diff(np.append(begin, len(index)))
