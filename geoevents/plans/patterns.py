@@ -1,14 +1,14 @@
-"""Where and when crime concentrates: incidents that repeat nearby, and connected hot spots."""
+"""Where and when crime concentrates: incidents that repeat nearby, connected hot spots, and weeks of surges."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geoevents.functions.columns import finite_double, parse_event_time
 from geoevents.operators.components import components, saved
 from geoevents.operators.proximity import followers
-from geoevents.plans.common import tagged_incidents
+from geoevents.plans.common import ZIP_TAG, tagged_incidents
 from geoevents.plans.sql_fragments import WITH_TAGGED_INCIDENTS, strict_event_time
 from geoevents.plans.sql_fragments import finite_double as finite_double_sql
 from geoevents.sources import tables as T
@@ -17,6 +17,8 @@ from geoevents.sources import tables as T
 REPEAT_DAYS, REPEAT_DISTANCE = 14, 0.002
 # Side of a hot spot's cells in degrees, and how many times the mean a busy cell must exceed.
 SPOT_CELL, BUSY = 0.01, 3
+# A surge is a week with at least so many incidents and over so many times the mean of the weeks before it.
+SURGE_LEAST, SURGE_TIMES, SURGE_WEEKS = 3, 3, 52
 
 
 def near_repeats(reports: DataFrame, days: int = REPEAT_DAYS, distance: float = REPEAT_DISTANCE) -> DataFrame:
@@ -63,6 +65,29 @@ def incident_hotspots(spark: SparkSession, folder: str) -> DataFrame:
     return hotspots(tagged_incidents(spark, folder).select(finite_double("x").alias("x"), finite_double("y").alias("y")))
 
 
+def weekly_surges(tagged: DataFrame, least: int = SURGE_LEAST, times: float = SURGE_TIMES, weeks: int = SURGE_WEEKS) -> DataFrame:
+    """(ZIPCode, week, incidents, usual): an area's weeks with far more incidents than the mean of the ``weeks`` before.
+
+    Weeks go by their Monday.  Repeated and revised reports of an incident count once a week, weeks without reports count
+    as 0, and weeks with less history than that, counted from the first report anywhere, are not judged.
+    """
+    day = F.to_date(parse_event_time("date"))
+    dated = tagged.select(ZIP_TAG, "id", F.date_sub(day, F.weekday(day)).alias("week")).where("week IS NOT NULL")
+    counts = saved(dated.distinct().groupBy(ZIP_TAG, "week").agg(F.count("*").alias("incidents")), "weekly-counts")
+    # A window holds one row per week of an area, however many reports there are.
+    before = Window.partitionBy(ZIP_TAG).orderBy(F.unix_date("week")).rangeBetween(-7 * weeks, -1)
+    judged = counts.withColumn("before", F.coalesce(F.sum("incidents").over(before), F.lit(0)))
+    first = counts.agg(F.min("week").alias("first"))  # a single row
+    surge = (F.col("incidents") >= least) & (F.col("incidents") * weeks > F.col("before") * times)
+    found = judged.where(surge).join(F.broadcast(first), F.date_add("first", 7 * weeks) <= F.col("week"))
+    return found.select(ZIP_TAG, "week", "incidents", (F.col("before") / weeks).alias("usual"))
+
+
+def zip_weekly_surges(spark: SparkSession, folder: str) -> DataFrame:
+    """Weeks in which a ZIP area had over three times its usual number of incidents."""
+    return weekly_surges(tagged_incidents(spark, folder))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 NEAR_REPEAT_INCIDENTS_SQL = f"""
@@ -85,3 +110,12 @@ named AS (SELECT cx, cy, min((rx, ry)) AS spot FROM reach GROUP BY 1, 2)
 SELECT spot[1] AS cell_x, spot[2] AS cell_y, count(*) AS cells, CAST(sum(n) AS BIGINT) AS reports
 FROM named JOIN busy USING (cx, cy) GROUP BY 1, 2
 """
+
+ZIP_WEEKLY_SURGES_SQL = WITH_TAGGED_INCIDENTS + f""",
+w AS (SELECT ZIPCode, CAST(date_trunc('week', {strict_event_time("date")}) AS DATE) AS week, count(DISTINCT id) AS incidents
+      FROM tagged WHERE {strict_event_time("date")} IS NOT NULL GROUP BY 1, 2),
+u AS (SELECT a.ZIPCode, a.week, any_value(a.incidents) AS incidents, coalesce(sum(b.incidents), 0) / 52 AS usual
+      FROM w a LEFT JOIN w b ON a.ZIPCode = b.ZIPCode AND b.week < a.week AND b.week >= a.week - 364 GROUP BY 1, 2)
+SELECT ZIPCode, week, incidents, usual FROM u
+WHERE incidents >= 3 AND incidents > 3 * usual AND week - 364 >= (SELECT min(week) FROM w)
+"""
