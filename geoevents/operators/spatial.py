@@ -248,7 +248,7 @@ def spatial_join(
                 F.floor(F.col(_PX) / F.lit(2.0**lv)).alias(_CX),
                 F.floor(F.col(_PY) / F.lit(2.0**lv)).alias(_CY),
             )
-            for lv in index.levels
+            for lv in index.levels or [0]  # a layer without polygons has no level
         ]
     )
     # A generator, unlike a projection, is never copied into the filter, so the texts are read once per row.

@@ -8,17 +8,17 @@ layer is small whichever side Spark broadcasts.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoevents.functions.geometry import point_count, ring_count
 from geoevents.operators.aggregates import count_by_key
+from geoevents.operators.components import saved
 from geoevents.plans.common import COUNTY_TAG, ZIP_TAG, prepared_posts_of, tagged_incidents
-from geoevents.plans.posts import DEFAULT_KEYWORD, keyword_count_by_county_of
+from geoevents.plans.posts import DEFAULT_KEYWORD, DEFAULT_KEYWORDS, keyword_count_by_county_of, keyword_counts_by_county_multi_of
 from geoevents.session import work_path
 from geoevents.sources import tables as T
-from geoevents.sources.shapefile import read_shapefile, write_shapefile
+from geoevents.sources.shapefile import read_shapefile, write_shapefile, write_shapefile_layers
 
 
 def incident_choropleth_frame(tagged: DataFrame, zip_areas: DataFrame) -> DataFrame:
@@ -31,10 +31,10 @@ def incident_choropleth_frame(tagged: DataFrame, zip_areas: DataFrame) -> DataFr
 def incident_choropleth_job(tagged: DataFrame, zip_areas: DataFrame, output: str, files: int = 1) -> DataFrame:
     """Write the ZIP count layer as a shapefile (failing if ``output`` exists).
 
-    Errors propagate.  The layer is computed once and kept for the returned
+    Errors propagate.  The layer is computed once and saved for the returned
     frame, which shows the polygons exactly as the input holds them.
     """
-    layer = incident_choropleth_frame(tagged, zip_areas).persist(StorageLevel.MEMORY_AND_DISK)
+    layer = saved(incident_choropleth_frame(tagged, zip_areas), "zip-counts")
     write_shapefile(layer, output, mode="errorifexists", files=files)
     return layer
 
@@ -70,7 +70,7 @@ def keyword_choropleth_job(
     prepared: DataFrame, counties: DataFrame, output: str, keyword: str = DEFAULT_KEYWORD, files: int = 1
 ) -> DataFrame:
     """Write the keyword count layer as a shapefile with attributes CountyID, NAME, count."""
-    layer = keyword_choropleth_frame(prepared, counties, keyword).persist(StorageLevel.MEMORY_AND_DISK)
+    layer = saved(keyword_choropleth_frame(prepared, counties, keyword), "keyword-counts")
     write_shapefile(layer, output, mode="errorifexists", files=files)
     return layer
 
@@ -81,6 +81,25 @@ def keyword_choropleth(spark: SparkSession, folder: str, keyword: str = DEFAULT_
     return keyword_choropleth_job(prepared_posts_of(spark, folder), T.counties(spark, folder), out, keyword)
 
 
+def county_choropleth_multi_job(prepared: DataFrame, counties: DataFrame, output: str, keywords=DEFAULT_KEYWORDS) -> DataFrame:
+    """Write one count layer per keyword with attributes CountyID, NAME, count, in one pass over the posts.
+
+    Keywords that no post holds get an empty layer.  Returns the rows of all layers with their ``keyword``.
+    """
+    counts = keyword_counts_by_county_multi_of(prepared, keywords)
+    regions = counties.select(F.col(T.COUNTY_KEY).alias(COUNTY_TAG), T.COUNTY_NAME, "geometry")
+    rows = regions.join(counts, COUNTY_TAG).select("keyword", COUNTY_TAG, T.COUNTY_NAME, "geometry", "count")
+    layers = saved(rows, "keyword-layers")
+    write_shapefile_layers(layers, output, "keyword", list(keywords))
+    return layers
+
+
+def county_choropleth_multi(spark: SparkSession, folder: str, keywords=DEFAULT_KEYWORDS) -> DataFrame:
+    """Per-county post counts for a list of keywords, exported as one map layer each."""
+    out = work_path(spark, "keyword_layers")
+    return county_choropleth_multi_job(prepared_posts_of(spark, folder), T.counties(spark, folder), out, keywords)
+
+
 def zip_areas_shapefile_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Write every ZIP area polygon as a shapefile and read the records back."""
     out = work_path(spark, "zip_areas_shapefile")

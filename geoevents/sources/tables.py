@@ -16,6 +16,8 @@ CRIME_REPORTS = "crime_reports"
 POSTS = "posts"
 ZIP_AREAS = "zip_areas"
 COUNTIES = "counties"
+# The edition of the ZIP areas that replaces the one in use.
+ZIP_AREAS_NEXT = "zip_areas_next"
 
 # Key column of each polygon layer.
 ZIP_KEY = "ZCTA5CE10"
@@ -54,5 +56,9 @@ def zip_areas(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, ZIP_AREAS)
 
 
+def zip_areas_next(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, ZIP_AREAS_NEXT)
+
+
 def counties(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, COUNTIES)

@@ -20,6 +20,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from geoevents.sources.storage import exists as _exists
 from geoevents.sources.storage import filesystem as _fs
@@ -36,7 +37,7 @@ class VersionedTable:
     Replaced versions that this object wrote are removed one merge later, so a reader has until then.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, key: str | None = None, buckets: int = 1):
+    def __init__(self, spark: SparkSession, root: str, schema: str | StructType, key: str | None = None, buckets: int = 1):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
@@ -94,7 +95,8 @@ class VersionedTable:
         target = f"{self.root}/{_DATA}/{batch_id:015d}-{uuid.uuid4().hex[:8]}"
         merged = merge(self._load(old)).withColumn(_BUCKET, self._bucket())
         if self.buckets > 1:
-            merged = merged.repartition(_BUCKET)
+            # Gathers each bucket, but splits one that holds far more rows than others.
+            merged = merged.hint("rebalance", F.col(_BUCKET))
         merged.write.partitionBy(_BUCKET).mode("errorifexists").parquet(target)
         for bucket in touched:
             path = f"{target}/{_BUCKET}={bucket}"
