@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import itertools
 import re
 import uuid
 import zlib
@@ -135,31 +136,41 @@ def _next_start(file, position: int, size: int) -> int:
 
 
 def read_file(path: str) -> Iterator[dict]:
-    """All records of a file in order; damaged stretches come as records of the type ``quarantined``."""
+    """All records of a file in order; damaged stretches come as records of the type ``quarantined``.
+
+    Records that were compressed together all have the position and size of their gzip member.  A damaged stretch
+    between them has its unpacked size.
+    """
     fs, plain = filesystem(path)
     with fs.open_input_file(plain) as file:
-        size, position, lost = file.size(), 0, None
-        while position < size:
-            try:
-                if file.read_at(2, position) == b"\x1f\x8b":
-                    data, end = _member(file, position, size)
-                    record, used = parse_record(data)
-                    if used != len(data):
-                        raise Damaged("length")
-                else:
-                    record, used = parse_record(_plain(file, position, size))
-                    end = position + used
-            except Damaged:
-                lost = position if lost is None else lost
-                position = _next_start(file, position + 1, size)
-                continue
-            if lost is not None:
-                yield {"position": lost, "size": position - lost, "type": "quarantined"}
-                lost = None
-            yield record | {"position": position, "size": end - position}
-            position = end
+        yield from _records(file, file.size())
+
+
+def _records(file, size: int) -> Iterator[dict]:
+    position, lost = 0, None
+    while position < size:
+        try:
+            if file.read_at(2, position) == b"\x1f\x8b":
+                data, end = _member(file, position, size)
+                found = _records(pa.BufferReader(data), len(data))
+                first = next(found, None)
+                if first is None or first["type"] == "quarantined" and first["size"] == len(data):
+                    raise Damaged("no record")
+            else:
+                first, used = parse_record(_plain(file, position, size))
+                end, found = position + used, ()
+        except Damaged:
+            lost = position if lost is None else lost
+            position = _next_start(file, position + 1, size)
+            continue
         if lost is not None:
-            yield {"position": lost, "size": size - lost, "type": "quarantined"}
+            yield {"position": lost, "size": position - lost, "type": "quarantined"}
+            lost = None
+        for record in itertools.chain([first], found):
+            yield record | {"position": position, "size": record["size"] if record["type"] == "quarantined" else end - position}
+        position = end
+    if lost is not None:
+        yield {"position": lost, "size": size - lost, "type": "quarantined"}
 
 
 def with_revisits(pages: DataFrame, key: str, payload: str) -> DataFrame:

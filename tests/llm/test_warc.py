@@ -1,5 +1,6 @@
 """Web archives: exact round trip, and recovery from deliberately damaged files."""
 
+import hashlib
 import os
 
 from geoevents.llm.warc import archive_round_trip, read_file, record_bytes
@@ -36,3 +37,23 @@ def test_salvage(scratch):
         assert [r["record_id"] for r in got if r["type"] == "response"] == [f"urn:page:{i}" for i in (0, 2, 3, 4)]
         assert [r["size"] for r in got if r["type"] == "quarantined"] == [len(parts[1]), 200, len(parts[5]) - 500]
         assert sum(r["size"] for r in got) == len(data)
+
+
+def test_records_compressed_together(scratch):
+    import gzip
+
+    bodies = [os.urandom(3000) for _ in range(6)]
+    plain = [record_bytes("response", f"urn:page:{i}", "u", body) for i, body in enumerate(bodies)]
+    whole = gzip.compress(b"".join(plain))
+    # Made-up damage: the fourth record was spoilt before all were compressed.
+    spoilt = plain[3][:1500] + b"\0" * 10 + plain[3][1510:]
+    part = gzip.compress(b"".join([*plain[:3], spoilt, *plain[4:]]))
+    path = os.path.join(scratch, "whole.warc.gz")
+    with open(path, "wb") as f:
+        f.write(whole + part)
+    got = list(read_file(path))
+    ids = [f"urn:page:{i}" for i in range(6)]
+    assert [r.get("record_id") for r in got] == [*ids, *ids[:3], None, *ids[4:]]
+    assert [r["payload_digest"] for r in got[:6]] == [hashlib.sha1(body).hexdigest() for body in bodies]
+    assert (got[9]["type"], got[9]["size"], got[9]["position"]) == ("quarantined", len(plain[3]), len(whole))
+    assert {(r["position"], r["size"]) for r in got[:6]} == {(0, len(whole))}
