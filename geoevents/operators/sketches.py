@@ -1,30 +1,30 @@
 """Bounded-memory frequency sketches.
 
 ``heavy_hitters`` finds the elements held by at least a given share of rows
-in one pass.  Each task summarises its partition with at most ``k`` counters
-(the Misra-Gries rule applied to the partition's exact local counts: keep
-the ``k`` largest and subtract the ``k+1``-th), which underestimates each
-frequency by at most ``rows / (k + 1)``.  Summaries are mergeable, so Spark
-sums them per element in an ordinary aggregation; the total error stays
-below ``error * N`` while every task holds at most one partition's counters.
+in one pass.  Each task counts the elements of its partition.  After every
+batch of rows it takes as much from all counters as the allowed error lets it,
+a fixed share of the rows seen so far, and drops those that reach zero (lossy
+counting).  Few counters remain, whatever the number of elements per row.
+Summaries are mergeable, so Spark sums them per element in an ordinary
+aggregation, and the total error stays below ``error * N``.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geoevents.operators.components import saved
+
 _SUMMARY_DDL = "element string, weight long, is_total boolean"
 
 
-def _partition_summary(column: str, k: int, ignore: frozenset[str]):
+def _partition_summary(column: str, error: float, ignore: frozenset[str]):
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = 0
+        rows, taken = 0, 0
         counts: pd.Series | None = None
         for pdf in batches:
             rows += len(pdf)
@@ -33,11 +33,11 @@ def _partition_summary(column: str, k: int, ignore: frozenset[str]):
                 values = values[~values.isin(ignore)]
             vc = values.value_counts()
             counts = vc if counts is None else counts.add(vc, fill_value=0)
-            if len(counts) > 4 * k:
-                counts = _prune(counts, k)
+            allowed = int(error * rows) - taken
+            if allowed:
+                counts, taken = counts[counts > allowed] - allowed, taken + allowed
         out = []
         if counts is not None and len(counts):
-            counts = _prune(counts, k)
             out.append(
                 pd.DataFrame(
                     {"element": counts.index.astype(str), "weight": counts.values.astype("int64"), "is_total": False}
@@ -49,16 +49,6 @@ def _partition_summary(column: str, k: int, ignore: frozenset[str]):
     return summarise
 
 
-def _prune(counts: pd.Series, k: int) -> pd.Series:
-    """Keep the ``k`` largest counters, each reduced by the ``k+1``-th largest."""
-    if len(counts) <= k:
-        return counts
-    top = counts.nlargest(k + 1)
-    floor = top.iloc[-1]
-    kept = top.iloc[:k] - floor
-    return kept[kept > 0]
-
-
 def heavy_hitters(
     df: DataFrame,
     column: str,
@@ -73,19 +63,11 @@ def heavy_hitters(
     ``column`` is an array of distinct elements per row.  Every element held
     by ``support * N`` rows or more is reported; none held by fewer than
     ``(support - error) * N`` is; each estimate is within ``error * N / 2``.
-    A task's counters lose at most a ``k``-th of the elements it has seen, so
-    ``k`` grows with the elements per row.
     """
-    held = df.agg(F.count("*").alias("rows"), F.sum(F.greatest(F.size(column), F.lit(0))).alias("elements")).first()
-    k = int(math.ceil(max(1.0, (held["elements"] or 0) / max(held["rows"], 1)) / error))
     summaries = df.select(column).mapInPandas(
-        _partition_summary(column, k, frozenset(ignore)), _SUMMARY_DDL
-    )
-    merged = (
-        summaries.groupBy("is_total", "element")
-        .agg(F.sum("weight").alias("weight"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        _partition_summary(column, error, frozenset(ignore)), _SUMMARY_DDL
     )
+    merged = saved(summaries.groupBy("is_total", "element").agg(F.sum("weight").alias("weight")), "counters")
     total_row = merged.where(F.col("is_total")).agg(F.sum("weight")).first()
     n = int(total_row[0] or 0) if total_row else 0
     shift = error * n / 2.0
