@@ -10,13 +10,19 @@ Tuning picks the best of 16 settings by area under the ROC curve on a
 seeded 80/20 split of the training rows, then refits on all training rows.
 Rows are split 80/20 into training and test with a seed.  Metrics come
 from one confusion matrix of the test rows, so accuracy, weighted precision
-and weighted recall take a single pass.  The tuned model is fitted once per
+and weighted recall take a single pass.
+
+Reports have few distinct texts, so models are fitted to distinct (type,
+description, label) cases that weigh as much as they have reports.  Only
+counting the cases passes over the reports, once for all settings.  The tuned model is fitted once per
 session and input folder, and shared by every job below.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
@@ -24,11 +30,11 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF, StringIndexer, StringIndexerModel, Tokenizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit, TrainValidationSplitModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geoevents.functions.columns import is_valid_label
+from geoevents.operators.components import saved
 from geoevents.plans.common import ZIP_TAG, tagged_incidents
 from geoevents.session import work_path
 from geoevents.sources import tables as T
@@ -136,59 +142,63 @@ def label_index(rows: DataFrame) -> DataFrame:
 
 @dataclass
 class ArrestRun:
-    """A tuned arrest model with its data splits and scored test rows."""
+    """A tuned arrest model with the rows it may use and those held out for tests."""
 
     usable: DataFrame
-    train: DataFrame
     test: DataFrame
-    model: TrainValidationSplitModel
+    best: PipelineModel
     settings: list[tuple[int, int, int, float]]
     validation_auc: list[float]
 
-    @property
-    def best(self) -> PipelineModel:
-        return self.model.bestModel
-
     @property
     def label_mapping(self) -> list[str]:
         """Label texts in index order: position 0 has label 0.0."""
         return list(self.best.stages[4].labels)
 
     def test_predictions(self) -> DataFrame:
-        return self.model.transform(self.test)
+        return self.best.transform(self.test)
+
+
+def weighted_cases(rows: DataFrame) -> DataFrame:
+    """The distinct texts and labels of usable rows, and how many rows have them as ``weight``."""
+    return saved(rows.groupBy("primary_type", "description", "arrest").agg(F.count("*").cast("double").alias("weight")), "cases")
+
+
+def fit_cases(
+    cases: DataFrame,
+    type_features: int = DEFAULT_FEATURES,
+    desc_features: int = DEFAULT_FEATURES,
+    max_iter: int = DEFAULT_MAX_ITER,
+    reg_param: float = DEFAULT_REG_PARAM,
+) -> PipelineModel:
+    """The model that ``build_pipeline`` would fit to all rows behind the cases."""
+    sums = cases.agg(F.sum("weight").alias("rows"), F.sum(F.col("weight") * F.col("weight")).alias("squares")).first()
+    rows = sums["rows"] or 0.0
+    # Spark's variance of weighted rows has a smaller divisor than that of single rows, which would regularise more.
+    share = (rows - sums["squares"] / rows) / (rows - 1) if rows > 1 else 1.0
+    st = build_pipeline(max_iter=max_iter, reg_param=reg_param * share)
+    st.type_tf.setNumFeatures(type_features)
+    st.desc_tf.setNumFeatures(desc_features)
+    st.lr.setWeightCol("weight")
+    totals = cases.groupBy("arrest").agg(F.sum("weight").alias("rows")).orderBy(F.col("rows").desc(), "arrest")
+    labels = [r["arrest"] for r in totals.collect()]  # two at most
+    indexer = StringIndexerModel.from_labels(labels, inputCol="arrest", outputCol="label")
+    return Pipeline(stages=[indexer if stage is st.indexer else stage for stage in st.pipeline.getStages()]).fit(cases)
 
 
 def tune(usable: DataFrame, seed: int = SEED) -> ArrestRun:
     """Split, tune over the 16-setting grid (two fits at a time) and refit the best."""
     train, test = split_rows(usable, seed)
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    test = test.persist(StorageLevel.MEMORY_AND_DISK)
-    st = build_pipeline()
-    grid = (
-        ParamGridBuilder()
-        .addGrid(st.type_tf.numFeatures, list(GRID_FEATURES))
-        .addGrid(st.desc_tf.numFeatures, list(GRID_FEATURES))
-        .addGrid(st.lr.maxIter, list(GRID_MAX_ITER))
-        .addGrid(st.lr.regParam, list(GRID_REG_PARAM))
-        .build()
-    )
+    fitting, validation = map(weighted_cases, split_rows(train, seed))
+    settings = list(product(GRID_FEATURES, GRID_FEATURES, GRID_MAX_ITER, GRID_REG_PARAM))
     evaluator = BinaryClassificationEvaluator(
-        labelCol="label", rawPredictionCol="rawPrediction", metricName="areaUnderROC", numBins=0
-    )
-    tvs = TrainValidationSplit(
-        estimator=st.pipeline,
-        estimatorParamMaps=grid,
-        evaluator=evaluator,
-        trainRatio=TRAIN_SHARE,
-        parallelism=2,
-        seed=seed,
+        labelCol="label", rawPredictionCol="rawPrediction", metricName="areaUnderROC", weightCol="weight", numBins=0
     )
-    model = tvs.fit(train)
-    settings = [
-        (pm[st.type_tf.numFeatures], pm[st.desc_tf.numFeatures], pm[st.lr.maxIter], pm[st.lr.regParam])
-        for pm in grid
-    ]
-    return ArrestRun(usable, train, test, model, settings, list(model.validationMetrics))
+    with ThreadPoolExecutor(2) as pool:
+        scores = list(pool.map(lambda setting: evaluator.evaluate(fit_cases(fitting, *setting).transform(validation)), settings))
+    best = settings[scores.index(max(scores))]
+    both = fitting.union(validation).groupBy("primary_type", "description", "arrest").agg(F.sum("weight").alias("weight"))
+    return ArrestRun(usable, test.persist(StorageLevel.MEMORY_AND_DISK), fit_cases(saved(both, "cases"), *best), settings, scores)
 
 
 _RUNS: dict[tuple, ArrestRun] = {}
@@ -216,7 +226,7 @@ def arrest_prediction(spark: SparkSession, folder: str, preview_rows: int = PREV
     metrics = weighted_metrics(confusion_matrix(run.test_predictions()))
     print("Label mapping (index order):", run.label_mapping)
     if preview_rows:
-        run.model.transform(run.usable).select(
+        run.best.transform(run.usable).select(
             "primary_type", "description", "arrest", "label", "prediction"
         ).show(preview_rows)
     return metrics
@@ -251,7 +261,7 @@ def arrest_test_auc(spark: SparkSession, folder: str) -> DataFrame:
 def arrest_predictions_all(spark: SparkSession, folder: str) -> DataFrame:
     """Every usable labelled row scored by the tuned model, training rows included."""
     run = tuned_run(spark, folder)
-    scored = run.model.transform(run.usable)
+    scored = run.best.transform(run.usable)
     return scored.select(
         "id",
         "primary_type",
@@ -305,10 +315,10 @@ def arrest_tuning_grid(spark: SparkSession, folder: str) -> DataFrame:
 
 def arrest_model_single_fit(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
     """One fit with the default settings, scored on the held-out rows."""
-    # Fitting passes over the rows many times; without this each pass would tag them anew.
-    usable = usable_rows(tagged_incidents(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
+    # Both parts of the split read the rows; without this each would tag them anew.
+    usable = saved(usable_rows(tagged_incidents(spark, folder)), "labelled-reports")
     train, test = split_rows(usable, seed)
-    model = build_pipeline().pipeline.fit(train)
+    model = fit_cases(weighted_cases(train))
     return weighted_metrics(confusion_matrix(model.transform(test)))
 
 

@@ -37,3 +37,25 @@ def test_single_fit_accuracy_floor(spark, data_root):
     m = arrest.arrest_model_single_fit(spark, os.path.join(data_root, "sf0.01")).first()
     assert m["accuracy"] >= 0.80
     assert m["weighted_recall"] == pytest.approx(m["accuracy"])
+
+
+def test_weighted_cases_give_the_model_of_all_rows(spark, data_root):
+    reports = spark.read.parquet(os.path.join(data_root, "sf0.01", "crime_reports.parquet"))
+    rows = arrest.usable_rows(reports)
+    # Enough iterations to converge, since the two start with steps of different length.
+    single = arrest.build_pipeline(max_iter=200).pipeline.fit(rows).stages[-1]
+    weighted = arrest.fit_cases(arrest.weighted_cases(rows), max_iter=200).stages[-1]
+    assert weighted.intercept == pytest.approx(single.intercept, abs=1e-3)
+    assert weighted.coefficients.toArray() == pytest.approx(single.coefficients.toArray(), abs=1e-3)
+
+
+def test_tuned_model(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    run = arrest.tuned_run(spark, folder)
+    assert len(run.settings) == 16 and all(0.75 <= auc <= 1 for auc in run.validation_auc)
+    confusion = arrest.arrest_confusion_matrix(spark, folder)
+    got = arrest.arrest_prediction(spark, folder).first()
+    assert got["accuracy"] >= 0.80 and got == arrest.weighted_metrics(confusion).first()
+    assert arrest.arrest_test_auc(spark, folder).first()["auc"] >= 0.75
+    zips = arrest.arrest_prediction_by_zip(spark, folder).agg({"correct": "sum", "test_rows": "sum"}).first()
+    assert zips["sum(correct)"] / zips["sum(test_rows)"] == pytest.approx(got["accuracy"])
