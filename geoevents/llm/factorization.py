@@ -12,6 +12,7 @@ many training texts.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -29,7 +30,7 @@ TERM_BITS, STEM, RANK, RANGES = 20, 5, 8, 12
 # A term is telling if its shares among the two labels differ by so many standard errors; any other term counts for
 # so much of a telling one, which is enough to learn pairs of terms that tell nothing alone.
 TELLING, FAINT = 4.0, 0.1
-# Labelled texts that a model is fitted on at most; they are collected as features of a few kB each.
+# Labelled texts that a model is fitted on at most; one task holds them, as features of a few kB each.
 FIT_ROWS = 20_000
 
 # Value of a statistic's range, and length of the vector of all terms of a text.
@@ -166,7 +167,7 @@ def fit(counts: np.ndarray, terms: np.ndarray, facts: np.ndarray, labels: np.nda
     seen, seen_factors = np.full(width, 1e-6, np.float32), np.full((width, RANK), 1e-6, np.float32)
     # Numbers the features of a batch; all zero between batches.
     ends, number = np.concatenate([[0], np.cumsum(counts)]), np.zeros(width, np.int64)
-    # Terms are renamed batch by batch, so that the driver holds them once only.
+    # Terms are renamed batch by batch, so that they are held once only.
     known = np.zeros(1 << TERM_BITS, np.int32)
     known[used] = np.arange(len(used))
     ranked = np.arange(len(labels)) if ids is None else np.argsort(ids, kind="stable")
@@ -205,7 +206,7 @@ def _with_metadata(facts: np.ndarray, metadata: tuple[pa.Array, ...]) -> np.ndar
 def fit_on(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, metadata: tuple[str, ...] = (), rows: int = FIT_ROWS) -> FactorizationMachine:
     """Fit on at most ``rows`` labelled texts, those whose ids have the smallest hashes.
 
-    Labels and ids that are null are left out.  Features are computed on the executors.
+    Labels and ids that are null are left out.  Features are computed and the model is fitted on the executors.
     """
     chosen = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull()).select(key, F.col(label).cast("double").alias("y"))
     chosen = chosen.orderBy(F.xxhash64(key), key, "y").limit(rows)
@@ -219,16 +220,24 @@ def fit_on(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str,
             (counts, pa.array(terms)), (np.full(len(facts), facts.shape[1]), pa.array(facts.ravel())))]
         return pa.StructArray.from_arrays(lists, ["terms", "facts"])
 
+    def learn(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        got = [part for part in parts if part.num_rows]
+        if not got:
+            return
+        got = pa.Table.from_batches(got).combine_chunks()
+        x = got["x"].chunk(0)
+        counts = x.field("terms").value_lengths().to_numpy().astype(np.int64)
+        facts = x.field("facts").flatten().to_numpy().reshape(len(counts), -1)
+        model = fit(counts, x.field("terms").flatten().to_numpy(), facts, got["y"].to_numpy(), got[key].to_numpy())
+        yield pa.record_batch([pa.array([pickle.dumps(model, protocol=5)], pa.binary())], names=["model"])
+
     # The chosen ids are few whatever the input, so every executor can hold them.
     found = docs.select(key, text, *metadata).join(F.broadcast(chosen), key)
-    got = found.select(key, "y", features(text, *metadata).alias("x")).limit(rows).toArrow()
+    # One task gets the features, so that the driver only ever holds the model.
+    got = found.select(key, "y", features(text, *metadata).alias("x")).limit(rows).coalesce(1).mapInArrow(learn, "model binary").toArrow()
     if not got.num_rows:
         return fit(np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros((0, STATISTICS + len(metadata))), np.zeros(0))
-    x = got["x"].combine_chunks()
-    x = x.chunk(0) if isinstance(x, pa.ChunkedArray) else x
-    counts = x.field("terms").value_lengths().to_numpy().astype(np.int64)
-    facts = x.field("facts").flatten().to_numpy().reshape(len(counts), -1)
-    return fit(counts, x.field("terms").flatten().to_numpy(), facts, got["y"].to_numpy(), got[key].to_numpy())
+    return pickle.loads(got["model"][0].as_buffer())
 
 
 def score(model: FactorizationMachine, text: str | Column, metadata: tuple[str, ...] = ()) -> Column:

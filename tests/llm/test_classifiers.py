@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
@@ -74,3 +75,17 @@ def test_fit_without_labels(spark):
     docs = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
     model = fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert docs.select(toxicity_score(model).alias("s")).where(F.col("s").between(0, 1)).count() == 1
+
+
+def test_fit_leaves_the_driver_only_the_model(spark):
+    # Texts of 400 of the same 500 words: their features together are many times the size of the model.
+    rng, words = random.Random(3), [f"w{i:03d}x" for i in range(500)]
+    docs = spark.createDataFrame([(i, " ".join(rng.sample(words, 400))) for i in range(1500)], "doc_id long, text string")
+    labels = spark.range(1500).selectExpr("id as doc_id", "cast(id % 2 as int) as toxic")
+    tracemalloc.start()
+    try:
+        model = fit_toxicity(docs, labels)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(model.vocabulary) >= 500 and peak < 4_000_000
